@@ -14,6 +14,7 @@ from cohortlens.functions import validation
 from cohortlens.functions.codes import nan_to_null
 from cohortlens.operators.joins import join_lookup
 from cohortlens.schema import SHEET_COLUMNS
+from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import read_table
 
 # Bound on the cohorts table, which never grows with the data.
@@ -154,3 +155,23 @@ def rows_of_latest_deliveries(rows: DataFrame, files: DataFrame, cohorts: DataFr
     ingested = ingest(rows, files, cohorts, keep=["path"])
     return join_lookup(ingested, latest.select("file_id"), "file_id", "left_semi")
 
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation job: write accepted rows unchanged and quarantined rows with their invalid columns."""
+    accepted, quarantined = split_valid(ingested_rows(spark, data_dir))
+    root = new_run_dir(spark, "quarantine_invalid_rows")
+    accepted.write.mode("overwrite").parquet(f"{root}/accepted")
+    quarantined.write.mode("overwrite").parquet(f"{root}/quarantined")
+    return spark.read.parquet(f"{root}/quarantined").select(
+        "file_id", "sheet_row", F.col("cohort").alias("Dataset_Type"), "invalid_columns"
+    )
+
+
+def upsert_deliveries_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each path's latest delivery, computed in one batch pass."""
+    return rows_of_latest_deliveries(
+        read_table(spark, data_dir, "intake_rows"),
+        read_table(spark, data_dir, "intake_files"),
+        read_table(spark, data_dir, "cohorts"),
+    )
