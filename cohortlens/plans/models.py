@@ -107,7 +107,7 @@ def _fit(model: str, train: DataFrame, forest: M.ForestParams):
     return M.fit_forest(train, FEATURES, LABEL, forest)
 
 
-def cross_validate(folds: DataFrame, forest: M.ForestParams = M.ForestParams(), threads: int = 4) -> DataFrame:
+def cross_validate(folds: DataFrame, forest: M.ForestParams = M.ForestParams(), threads: int = 3) -> DataFrame:
     """Accuracy of each model on each fold when fitted on the other folds."""
     folds = folds.cache()
     tasks = [(m, k) for m in (LOGISTIC, FOREST) for k in range(FOLDS)]
@@ -179,8 +179,8 @@ def compare_models(spark: SparkSession, data_dir: str, forest: M.ForestParams =
         F.col("probability").alias("score"), "prediction",
     )
     metrics = comparison_from_scored(scored, ["model"])
-    cv_mean = cv.groupBy("Model").agg(F.avg("accuracy").alias("CV_Accuracy"))
-    result = metrics.join(cv_mean, metrics["model"] == cv_mean["Model"]).select(
+    cv_mean = cv.groupBy(F.col("Model").alias("_cv_model")).agg(F.avg("accuracy").alias("CV_Accuracy"))
+    result = metrics.join(cv_mean, F.col("model") == F.col("_cv_model")).select(
         F.col("model").alias("Model"),
         F.col("validation_accuracy").alias("Validation_Accuracy"),
         F.col("test_accuracy").alias("Test_Accuracy"),
