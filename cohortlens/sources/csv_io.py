@@ -27,6 +27,8 @@ def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Ty
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -34,7 +36,10 @@ def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Ty
 
 def write_merged(df: DataFrame, path: str) -> str:
     """All cohorts together as one CSV folder with header; nulls as empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    (
+        df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
     return path
 
 

@@ -165,8 +165,10 @@ def scored_target(spark: SparkSession, state_dir: str) -> DataFrame:
     )
     latest = log.groupBy(*SCORE_KEY).agg(F.max("batch_id").alias("batch_id"))
     picked = log.join(latest, [*SCORE_KEY, "batch_id"], "left_semi")
-    # Rows equal in the key within one batch are copies of each other.
-    return picked.drop("batch_id").dropDuplicates(SCORE_KEY).select(*SCORE_LOG_SCHEMA.fieldNames())
+    # Rows equal in the key within one batch are copies; keep one, chosen deterministically.
+    others = [c for c in SCORE_LOG_SCHEMA.fieldNames() if c not in SCORE_KEY]
+    one = picked.groupBy(*SCORE_KEY).agg(F.max(F.struct(*others)).alias("_row"))
+    return one.select(*SCORE_KEY, "_row.*").select(*SCORE_LOG_SCHEMA.fieldNames())
 
 
 def score_log_ingest_at(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
