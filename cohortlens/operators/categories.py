@@ -41,13 +41,17 @@ def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return numbered.select("column_name", "value", F.col("code").cast("int").alias("code"))
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each of ``columns`` by its code; codes are never null."""
+def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], max_rows: int | None = None) -> DataFrame:
+    """Replace each of ``columns`` by its code; codes are never null.
+
+    ``max_rows`` is a known bound on the dictionary (for instance its counted
+    size once materialised); small dictionaries are then broadcast.
+    """
     out = df
     for c in columns:
         lookup = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_text_{c}"), F.col("code").alias(f"_code_{c}")
         )
-        out = join_lookup(out.withColumn(f"_text_{c}", coded_text(c)), lookup, f"_text_{c}", "left")
+        out = join_lookup(out.withColumn(f"_text_{c}", coded_text(c)), lookup, f"_text_{c}", "left", max_rows)
         out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_text_{c}", f"_code_{c}")
     return out

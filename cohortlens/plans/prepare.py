@@ -98,10 +98,12 @@ def prepare(tagged: DataFrame, code_dictionary: DataFrame | None = None) -> Data
     """
     base = tagged.withColumn("Dataset_Type", F.col("cohort"))
     dictionary = code_dictionary if code_dictionary is not None else fit_category_codes(base)
+    # The dictionary is materialised, so its counted size is a proven bound for broadcasting.
+    entries = dictionary.count()
     df = pseudonymise(base)
     df = add_date_features(parse_dates(df))
     df = add_lookups(df)
-    df = apply_codes(df, dictionary, CATEGORY_COLUMNS)
+    df = apply_codes(df, dictionary, CATEGORY_COLUMNS, max_rows=entries)
     df = add_derived(df)
     return df.select(*PREPARED_COLUMNS, *LINEAGE_COLUMNS)
 
@@ -224,7 +226,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four coded columns replaced by their fitted codes."""
     known = tag_known(spark, data_dir)
     dictionary = reliable_checkpoint(fit_codes(known, CATEGORY_COLUMNS))
-    return apply_codes(known, dictionary, CATEGORY_COLUMNS).select(
+    return apply_codes(known, dictionary, CATEGORY_COLUMNS, max_rows=dictionary.count()).select(
         "file_id", "sheet_row", *[F.col(c).cast("int").alias(c) for c in CATEGORY_COLUMNS]
     )
 

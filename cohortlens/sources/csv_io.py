@@ -2,6 +2,9 @@
 
 Writes are one distributed job each; ``partitionBy`` on a copy of the cohort
 column gives one folder per cohort while the files keep ``Dataset_Type``.
+Rows are not regrouped by cohort first: every task writes its own file into
+each cohort folder, so a cohort holding a third of all rows is still written
+by all tasks in parallel.
 Reading back uses the declared schema: every field is read as text, missing
 tokens become null, and the text is cast with ``try_cast``.
 """
@@ -21,7 +24,6 @@ def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Ty
     """CSV with header under ``path/cohort=<label>/``, one folder per cohort; nulls as empty fields."""
     (
         df.withColumn(PARTITION, F.col(cohort_col))
-        .repartition(PARTITION)
         .write.mode("overwrite")
         .partitionBy(PARTITION)
         .option("header", True)
