@@ -20,10 +20,11 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's Python helpers to executors by value, so workers need no install.
@@ -119,19 +120,38 @@ def approx_statistic(
 
     Between two neighbouring grid points the whole table holds at most about
     ``1/grid + 2/accuracy`` of its values, which bounds how far the true D can
-    exceed the value found at the grid (and it can never be below it). Rows
-    are placed on the grid with a binary search over the sorted cut points;
-    the count table then has at most ``grid`` rows per column and cohort.
+    exceed the value found at the grid (and it can never be below it). Each
+    value is placed on its column's grid by a binary search in the JVM
+    (``Bucketizer``); the count table then has at most ``grid`` rows per
+    column and cohort. The cut points (``grid`` doubles per column) are the
+    only thing brought to the driver.
     """
     long = _long(df, group, columns)
     probs = F.array(*[F.lit(i / grid) for i in range(1, grid)] + [F.lit(1.0)])
-    cuts = long.groupBy("column_name").agg(
+    cut_rows = long.groupBy("column_name").agg(
         F.array_sort(F.array_distinct(F.percentile_approx("value", probs, accuracy))).alias("_cuts")
-    )
-    # One row per column: four rows of at most ``grid`` doubles each.
-    placed = long.join(F.broadcast(cuts), "column_name").withColumn(
-        "pos", _position(F.col("_cuts"), F.col("value"))
-    )
+    ).collect()
+    cuts = {r["column_name"]: r["_cuts"] for r in cut_rows}
+    present = [c for c in columns if cuts.get(c)]
+    wide = df.select(group, *[F.col(c).cast("double").alias(c) for c in present])
+    # Right-closed cells (c_{k-1}, c_k] become left-closed ones on the negated value.
+    wide = wide.select(group, *[F.coalesce(-F.col(c), F.lit(float("nan"))).alias(f"_neg_{c}") for c in present],
+                       *present)
+    splits = [[-math.inf] + sorted(-x for x in cuts[c]) + [math.inf] for c in present]
+    if present:
+        wide = Bucketizer(
+            splitsArray=splits, inputCols=[f"_neg_{c}" for c in present],
+            outputCols=[f"_b_{c}" for c in present], handleInvalid="keep",
+        ).transform(wide)
+    placed = wide.select(
+        group,
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                (F.lit(float(len(cuts[c]))) - F.col(f"_b_{c}")).cast("int").alias("pos"),
+            ) for c in present
+        ])).alias("_kv"),
+    ).select(group, "_kv.*").where(F.col("value").isNotNull())
     counts = placed.groupBy("column_name", "pos").pivot(group, cohorts).agg(F.count(F.lit(1)))
     counts = counts.select(
         "column_name", "pos", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(_cohort_col(i)) for i, c in enumerate(cohorts)]
@@ -139,15 +159,6 @@ def approx_statistic(
     return _finish(_gap_table(counts, cohorts, "all")).drop("k")
 
 
-def _position(cuts: Column, value: Column) -> Column:
-    """Index of the first cut point >= value (values above the last cut go past the end)."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.size(cuts)),
-        F.lit(0),
-        lambda acc, i: acc + F.when(F.element_at(cuts, i) < value, 1).otherwise(0),
-    )
-
-
 # ---------------------------------------------------------------- p-values
 
 def exact_p_value(n: int, m: int, k: int) -> float:
