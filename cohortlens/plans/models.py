@@ -107,23 +107,29 @@ def _fit(model: str, train: DataFrame, forest: M.ForestParams):
     return M.fit_forest(train, FEATURES, LABEL, forest)
 
 
-def cross_validate(folds: DataFrame, forest: M.ForestParams = M.ForestParams(), threads: int = 3) -> DataFrame:
-    """Accuracy of each model on each fold when fitted on the other folds."""
+def cross_validate(folds: DataFrame, forest: M.ForestParams = M.ForestParams()) -> DataFrame:
+    """Accuracy of each model on each fold when fitted on the other folds.
+
+    The logistic folds run in one thread and the forest folds in another,
+    each fold after the previous one: a forest fit already keeps every core
+    busy through its tree groups, and fitting several deep forests at once
+    only multiplies the memory their nodes take on the driver.
+    """
     folds = folds.cache()
-    tasks = [(m, k) for m in (LOGISTIC, FOREST) for k in range(FOLDS)]
 
-    def run(task):
-        model, k = task
+    def accuracy_of(model: str, k: int) -> tuple[str, int, float | None]:
         fit = _fit(model, folds.where(F.col("fold") != k), forest)
         held = _scored(fit, folds.where(F.col("fold") == k))
         acc = held.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
         return (model, k, float(acc) if acc is not None else None)
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(run, tasks))
+    def all_folds(model: str) -> list[tuple[str, int, float | None]]:
+        return [accuracy_of(model, k) for k in range(FOLDS)]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = [row for rows in pool.map(all_folds, (LOGISTIC, FOREST)) for row in rows]
     folds.unpersist()
-    spark = folds.sparkSession
-    return spark.createDataFrame(results, "Model string, fold int, accuracy double")
+    return folds.sparkSession.createDataFrame(results, "Model string, fold int, accuracy double")
 
 
 def cross_validate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
