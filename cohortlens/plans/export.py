@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans.prepare import PREPARED_WITH_LINEAGE, prepared_rows, prepared_table
+from cohortlens.plans.prepare import PREPARED_WITH_LINEAGE, prepared_rows, prepared_table, remember_prepared
 from cohortlens.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS
 from cohortlens.session import new_run_dir
 from cohortlens.sources import csv_io
@@ -45,6 +45,7 @@ def prepare_intake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation job: write the cleaned table merged (Parquet) and per cohort (CSV)."""
     root = new_run_dir(spark, "prepare_intake_table")
     prepared_rows(spark, data_dir).write.mode("overwrite").parquet(f"{root}/merged")
+    remember_prepared(spark, data_dir, f"{root}/merged")
     merged = spark.read.schema(PREPARED_WITH_LINEAGE).parquet(f"{root}/merged")
     csv_io.write_cohort_folders(merged, f"{root}/by_cohort")
     return merged

@@ -8,7 +8,8 @@ Steps (one projection plus three global inputs):
   workbook is a window partitioned by workbook. A workbook sheet holds at most
   1,048,576 rows, so no window partition can grow beyond that;
 * intake dates parsed day-first; the first intake date of all cohorts is a
-  scalar subquery (one aggregate, no join, nothing collected);
+  scalar subquery over the per-workbook table above (each workbook's earliest
+  date is taken in the same pass as its row count; nothing is collected);
 * category codes fitted over all cohorts and joined back with a size check;
 * exact lookups, GPA bands and derived scores as column expressions.
 """
@@ -41,28 +42,41 @@ def pseudonym(number: Column) -> Column:
     return F.format_string("STU_%04d", number)
 
 
-def with_row_numbers(tagged: DataFrame, out: str = "_row_number") -> DataFrame:
+def file_offsets(tagged: DataFrame, **extra: Column) -> DataFrame:
+    """One row per workbook: rows before it in pseudonym order (``_start``), plus ``extra`` per-workbook aggregates."""
+    per_file = tagged.groupBy(*PSEUDONYM_ORDER).agg(
+        F.count(F.lit(1)).alias("_n"), *[agg.alias(name) for name, agg in extra.items()]
+    )
+    return running_totals(per_file, [F.col(c) for c in PSEUDONYM_ORDER], {"_start": "_n"})
+
+
+def with_row_numbers(tagged: DataFrame, out: str = "_row_number", offsets: DataFrame | None = None) -> DataFrame:
     """Number rows 1..n by cohort order, delivery time, workbook and sheet row."""
-    per_file = tagged.groupBy(*PSEUDONYM_ORDER).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = running_totals(per_file, [F.col(c) for c in PSEUDONYM_ORDER], {"_start": "_n"})
+    offsets = offsets if offsets is not None else file_offsets(tagged)
     within_file = Window.partitionBy("file_id").orderBy("sheet_row")
     numbered = tagged.withColumn("_in_file", F.row_number().over(within_file))
     numbered = join_lookup(numbered, offsets.select("file_id", "_start"), "file_id")
     return numbered.withColumn(out, F.col("_start") + F.col("_in_file")).drop("_start", "_in_file")
 
 
-def pseudonymise(tagged: DataFrame) -> DataFrame:
+def pseudonymise(tagged: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Replace ``Name`` by the row's pseudonym; the raw name is never read."""
-    return with_row_numbers(tagged.drop("Name")).withColumn("Name", pseudonym(F.col("_row_number"))).drop("_row_number")
+    numbered = with_row_numbers(tagged.drop("Name"), offsets=offsets)
+    return numbered.withColumn("Name", pseudonym(F.col("_row_number"))).drop("_row_number")
 
 
 def parse_dates(df: DataFrame) -> DataFrame:
     return df.withColumn("intake_ts", dates.parse_day_first("Date_Intake"))
 
 
-def add_date_features(df: DataFrame) -> DataFrame:
-    """Month, year, quarter and whole days since the first intake of the whole table."""
-    first = df.select(F.min("intake_ts")).scalar()
+def add_date_features(df: DataFrame, first: Column | None = None) -> DataFrame:
+    """Month, year, quarter and whole days since the first intake of the whole table.
+
+    ``first`` is that first intake timestamp when already known (a scalar
+    subquery over a smaller table); otherwise it is the minimum over ``df``.
+    """
+    if first is None:
+        first = df.select(F.min("intake_ts")).scalar()
     return df.withColumns({
         "Intake_Month": dates.intake_month("intake_ts"),
         "Intake_Year": dates.intake_year("intake_ts"),
@@ -100,8 +114,12 @@ def prepare(tagged: DataFrame, code_dictionary: DataFrame | None = None) -> Data
     dictionary = code_dictionary if code_dictionary is not None else fit_category_codes(base)
     # The dictionary is materialised, so its counted size is a proven bound for broadcasting.
     entries = dictionary.count()
-    df = pseudonymise(base)
-    df = add_date_features(parse_dates(df))
+    dated = parse_dates(base)
+    # The first intake date is the least of the per-workbook minima, taken in
+    # the same pass that counts rows per workbook for the pseudonyms.
+    offsets = file_offsets(dated, _first_ts=F.min("intake_ts"))
+    df = pseudonymise(dated, offsets)
+    df = add_date_features(df, offsets.select(F.min("_first_ts")).scalar())
     df = add_lookups(df)
     df = apply_codes(df, dictionary, CATEGORY_COLUMNS, max_rows=entries)
     df = add_derived(df)
@@ -250,11 +268,17 @@ def write_prepared(df: DataFrame, path: str) -> str:
     return path
 
 
+def remember_prepared(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Record ``path`` as the written cleaned table of ``data_dir`` for later reports of this application."""
+    _MATERIALISED[(spark.sparkContext.applicationId, data_dir)] = path
+
+
 def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table of ``data_dir``, prepared once per application and read back.
 
     Reports read the written Parquet table, so their scans prune columns and
-    push filters down instead of recomputing the preparation each time.
+    push filters down instead of recomputing the preparation each time. The
+    latest table written by the preparation job is used when there is one.
     """
     key = (spark.sparkContext.applicationId, data_dir)
     path = _MATERIALISED.get(key)
