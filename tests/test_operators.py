@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlens.operators import drift, evaluation, models, profile, sampling
@@ -180,3 +181,28 @@ def test_best_model_skips_nulls_and_breaks_ties_by_order(spark):
     )
     got = {r.run_id: (r.best_model, r.value) for r in best_by_metric(df, ["run_id"], "model", ["f1"]).collect()}
     assert got == {1: ("Random Forest", 1.0), 2: ("Logistic Regression", 0.5)}
+
+
+@pytest.mark.parametrize("rows_per_partition, partitions", [(30, 4), (1000, 1), (5, 20), (13, 8)])
+def test_forest_input_partitions_follow_row_count(spark, rows_per_partition, partitions):
+    df = spark.range(100).repartition(8)
+    sized = models.sized_for_trees(df, 100, rows_per_partition)
+    assert sized.rdd.getNumPartitions() == partitions
+    assert sized.count() == 100
+
+
+def test_forest_groups_learn_a_threshold_rule(spark):
+    # Made-up rows: the label is x > 0.5; z is noise. Held-out accuracy must be high.
+    rng = random.Random(11)
+    rows = [(rng.random(), rng.random()) for _ in range(600)]
+    df = spark.createDataFrame([(i, x, z, int(x > 0.5)) for i, (x, z) in enumerate(rows)], "i int, x double, z double, y int")
+    train, test = df.where("i < 400"), df.where("i >= 400")
+    params = models.ForestParams(num_trees=10, max_depth=6, features_per_split="all", rows_per_partition=150)
+    fit = models.fit_forest(train, ["x", "z"], "y", params, groups=3)
+    assert [m.getNumTrees for m in fit.models] == [4, 3, 3]
+    importances = dict(fit.importances())
+    assert abs(sum(importances.values()) - 1.0) < 1e-9 and importances["x"] > importances["z"]
+    scored = fit.transform(test).select("y", "prediction", vector_to_array("probability")[1].alias("p"))
+    got = scored.collect()
+    assert all(0.0 <= r.p <= 1.0 and r.prediction == float(r.p > 0.5) for r in got)
+    assert sum(r.prediction == r.y for r in got) / len(got) > 0.95
