@@ -184,9 +184,9 @@ def test_best_model_skips_nulls_and_breaks_ties_by_order(spark):
 
 
 @pytest.mark.parametrize("rows_per_partition, partitions", [(30, 4), (1000, 1), (5, 20), (13, 8)])
-def test_forest_input_partitions_follow_row_count(spark, rows_per_partition, partitions):
+def test_fit_input_partitions_follow_row_count(spark, rows_per_partition, partitions):
     df = spark.range(100).repartition(8)
-    sized = models.sized_for_trees(df, 100, rows_per_partition)
+    sized = models.sized_by_rows(df, 100, rows_per_partition)
     assert sized.rdd.getNumPartitions() == partitions
     assert sized.count() == 100
 
