@@ -200,6 +200,7 @@ def test_forest_groups_learn_a_threshold_rule(spark):
     params = models.ForestParams(num_trees=10, max_depth=6, features_per_split="all", rows_per_partition=150)
     fit = models.fit_forest(train, ["x", "z"], "y", params, groups=3)
     assert [m.getNumTrees for m in fit.models] == [4, 3, 3]
+    assert [len(m.trees) for m in fit.models] == [4, 3, 3]
     importances = dict(fit.importances())
     assert abs(sum(importances.values()) - 1.0) < 1e-9 and importances["x"] > importances["z"]
     scored = fit.transform(test).select("y", "prediction", vector_to_array("probability")[1].alias("p"))
