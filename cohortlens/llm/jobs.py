@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, line_dedup, main_text, packing, simhash
+from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, main_text, packing, quality, simhash, toxicity
 from cohortlens.sources.tables import table_path
 
 
@@ -25,10 +25,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once lines known from an earlier document are gone."""
-    stripped = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"), least_chars=10)
+    stripped = line_dedup.count_repeated_lines(_table(spark, data_dir, "documents"), least_chars=10)
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes they decode to."""
+    coded = byte_bpe.encode_and_decode(_table(spark, data_dir, "documents"), byte_bpe.read_ranks())
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into sequences of a power of two of at most 2048 tokens."""
     docs = _table(spark, data_dir, "documents")
@@ -39,3 +49,47 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text, whatever the case of A-Z."""
     return exact_dedup.exact_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of the same label with a cosine of at least 0.98, linked into groups."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def _remainder(divisor: int) -> Column:
+    """Which of ``divisor`` folds a document is in, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, from a model that has not seen fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.fit_language_model(docs.where(_remainder(3) != 1))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that models may learn from: those outside fold 0 of 5."""
+    return _table(spark, data_dir, "labels").where(_remainder(5) != 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough, from ratings outside fold 0 of 5."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    graded = docs.select("doc_id", quality.quality(docs, model).alias("graded"))
+    return graded.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "graded.expected_grade", F.col("graded.tail").alias("score"),
+        F.coalesce(F.col("graded.tail") >= 0.5, F.lit(True)).alias("kept"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from labels outside fold 0 of 5."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    scored = docs.select("doc_id", toxicity.toxicity(docs, model).alias("score"))
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from cohortlens.llm.arrow import map_rows
 from cohortlens.session import reliable_checkpoint
@@ -130,19 +132,36 @@ def repeat_filter(docs: DataFrame, least: int, bits: int) -> np.ndarray:
 def drop_repeated_lines(
     docs: DataFrame, least_chars: int = 10, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
-    """One row per document: ``id_col``, ``text`` (lines left), ``n_lines`` before, ``n_dropped``.
+    """``docs`` with all its columns, where ``text_col`` has only the lines left; see ``stripped`` for the counts.
 
     A line of at least ``least_chars`` code points that occurs in two or more
     documents loses all its copies except those in the document of smallest id.
     Lines are split at ``\\n``; a null or empty text is one empty line and comes
     out empty. Rows that share an id count as one document. Rows with a null id
-    are returned as they are and make no other line drop. Other columns are left out.
+    keep all their lines and make no other line drop.
     """
-    spark = docs.sparkSession
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    known = source.where("id is not null")
-    kind = source.schema["id"].dataType.simpleString()
-    repeated = spark.sparkContext.broadcast(repeat_filter(known, least_chars, filter_bits))
+    joined = _with_lost_lines(docs, least_chars, id_col, text_col, filter_bits)
+    return joined.select(*[
+        stripped(text_col, _LOST)["text"].alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns
+    ])
+
+
+def count_repeated_lines(
+    docs: DataFrame, least_chars: int = 10, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
+) -> DataFrame:
+    """``id_col``, ``text`` as ``drop_repeated_lines`` leaves it, ``n_lines`` before and ``n_dropped``."""
+    joined = _with_lost_lines(docs.select(id_col, text_col), least_chars, id_col, text_col, filter_bits)
+    return joined.select(id_col, stripped(text_col, _LOST).alias("left")).select(id_col, "left.*")
+
+
+_LOST, _LOST_ID = "_lost_lines", "_lost_lines_id"
+
+
+def _with_lost_lines(docs: DataFrame, least_chars: int, id_col: str, text_col: str, filter_bits: int) -> DataFrame:
+    """``docs`` and, for each document, the keys of the lines that it loses (null if none)."""
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
+    kind = known.schema["id"].dataType.simpleString()
+    repeated = docs.sparkSession.sparkContext.broadcast(repeat_filter(known, least_chars, filter_bits))
 
     def suspects(incoming: Iterator[tuple]) -> Iterator[tuple]:
         table = repeated.value
@@ -158,19 +177,22 @@ def drop_repeated_lines(
     first = found.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     # Written out, so that the join below deals both sides itself and can split a very common line.
     first = reliable_checkpoint(first.select("line", "first"))
-    lost = (
-        found.join(first, "line").where("id <> first")
-        .groupBy("id").agg(F.collect_set("line").alias("lost")).withColumnRenamed("id", "lost_id")
-    )
-
-    def strip(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, gone in incoming:
-            lines = (text or b"").split(b"\n")
-            kept = lines
-            if gone:
-                gone = set(gone)
+    lost = found.join(first, "line").where("id <> first").groupBy(F.col("id").alias(_LOST_ID)).agg(F.collect_set("line").alias(_LOST))
+    return docs.join(lost, docs[id_col] == lost[_LOST_ID], "left")
+
+
+def stripped(text_col: str, lost_col: str) -> Column:
+    """A struct of the text without its lost lines, how many lines it had and how many it lost."""
+
+    @pandas_udf("text string, n_lines bigint, n_dropped bigint")
+    def strip(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, keys in zip(texts, lost):
+            lines = kept = (text or b"").split(b"\n")
+            if keys is not None:
+                gone = set(keys)
                 kept = [line for line in lines if line_key(line) not in gone]
-            yield doc_id, b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)
+            rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = source.join(lost, source["id"] == lost["lost_id"], "left").select("id", "text", "lost")
-    return map_rows(joined, strip, f"id {kind}, text string, n_lines bigint, n_dropped bigint").withColumnRenamed("id", id_col)
+    return strip(F.col(text_col).cast("binary"), F.col(lost_col))
