@@ -28,14 +28,14 @@ def normalised(text: str | None) -> bytes:
 
 
 def _name(parts: DataFrame, content: list[str]) -> DataFrame:
-    """Integer names for the contents that occur in more than one row, in sort order.
+    """Integer names for the contents that occur in more than one row.
 
-    Range partitioning and the partition's own sort give ids that rise with the
-    content. They are written out before use, so they never change.
+    Counting brings equal contents together; each partition then sorts its
+    contents and numbers them in that order, in a range of its own. The names are
+    written out before use, so they never change.
     """
     repeated = parts.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*content)
-    ordered = repeated.repartitionByRange(*content).sortWithinPartitions(*content)
-    return reliable_checkpoint(ordered.withColumn("name", F.monotonically_increasing_id()))
+    return reliable_checkpoint(repeated.sortWithinPartitions(*content).withColumn("name", F.monotonically_increasing_id()))
 
 
 def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
