@@ -35,8 +35,8 @@ _REPORTING = frozenset(
 )
 _WINDOW = 6
 _SHORTEST, _LONGEST_STEM = 4, 7
-_WORDS_KEPT = 500_000
-_TERMS_HELD = 300_000
+_WORDS_KEPT = 300_000
+_TERMS_HELD = 100_000
 #: Times more often in toxic texts than in others that a term must be.
 _LIFT = 25
 
@@ -245,12 +245,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     ).select("term").cache()
 
     def telling_terms(incoming: Iterator[tuple]) -> Iterator[tuple]:
-        for (text,) in incoming:
-            yield from ((text, term) for term in _terms_of(text))
+        for text_id, text in incoming:
+            yield from ((text_id, term) for term in _terms_of(text))
 
-    found = map_rows(sample.where("toxic = 1").select("text"), telling_terms, "text string, term string")
-    found = found.select(F.xxhash64("text").alias("text"), "term").join(telling, "term", "left_semi")
-    texts = found.groupBy("text").agg(F.collect_list("term").alias("terms")).select("terms").collect()
+    found = map_rows(
+        sample.where("toxic = 1").select(F.xxhash64("text"), "text"), telling_terms, "text bigint, term string"
+    )
+    texts = found.join(telling, "term", "left_semi").groupBy("text").agg(F.collect_list("term").alias("terms")).select("terms").collect()
     terms = sorted(cover([set(row["terms"]) for row in texts], enough))
 
     def near_words(incoming: Iterator[tuple]) -> Iterator[tuple]:
