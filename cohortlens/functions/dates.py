@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
 DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):([0-5]\d)(?::([0-5]\d))?)?$"
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
@@ -28,7 +29,7 @@ def _int(part: Column) -> Column:
 
 def parse_day_first(col: str | Column) -> Column:
     """Parse typed day-first dates into ``timestamp_ntz``; unparseable text gives null."""
-    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    text = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
     day_first = F.try_make_timestamp_ntz(
         _group(text, DAY_FIRST, 3).cast("int"),
         _group(text, DAY_FIRST, 2).cast("int"),

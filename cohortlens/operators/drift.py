@@ -206,7 +206,8 @@ def series_p_value(n: int, m: int, d: float) -> float:
     return min(1.0, max(0.0, 2.0 * s))
 
 
-def p_value(n: int, m: int, k: int) -> float | None:
+def p_value(n: int, m: int, k: float) -> float | None:
+    """``k`` is the distance times n times m: exact while both samples are small, else a double."""
     if n is None or m is None or n <= 0 or m <= 0 or k is None:
         return None
     if n <= EXACT_LIMIT and m <= EXACT_LIMIT:
@@ -218,7 +219,7 @@ def p_value(n: int, m: int, k: int) -> float | None:
 def ks_p_value(n: pd.Series, m: pd.Series, k: pd.Series) -> pd.Series:
     """Per-row p-value; the work per row is bounded by EXACT_LIMIT squared."""
     out = [
-        p_value(None if pd.isna(a) else int(a), None if pd.isna(b) else int(b), None if pd.isna(c) else int(c))
+        p_value(None if pd.isna(a) else int(a), None if pd.isna(b) else int(b), None if pd.isna(c) else float(c))
         for a, b, c in zip(n, m, k)
     ]
     return pd.Series(out, dtype="float64")
@@ -226,7 +227,7 @@ def ks_p_value(n: pd.Series, m: pd.Series, k: pd.Series) -> pd.Series:
 
 def drift_verdict(numerators: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Add ``p_value`` and ``verdict`` ('Similar' if p > alpha, else 'Different')."""
-    p = ks_p_value(F.col("n"), F.col("m"), F.col("k").cast("long"))
+    p = ks_p_value(F.col("n"), F.col("m"), F.col("k").cast("double"))
     out = numerators.withColumn("p_value", F.when((F.col("n") > 0) & (F.col("m") > 0), p))
     verdict = F.when(F.col("p_value").isNull(), F.lit(None).cast("string")).when(
         F.col("p_value") > alpha, F.lit("Similar")

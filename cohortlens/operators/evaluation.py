@@ -8,8 +8,11 @@ group holding a third of all rows still spreads over many tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from cohortlens.operators.ordering import grouped_running_totals
 
@@ -130,18 +133,32 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str =
 
 
 def approx_roc_auc(
-    df: DataFrame, group: list[str], label: str = "label", score: str = "score", bins: int = 1_000_000
+    df: DataFrame, group: list[str], label: str = "label", score: str = "score", cuts: int = 400
 ) -> DataFrame:
-    """Area with scores in [0, 1] cut into ``bins`` equal bins; pairs in one bin count one half.
+    """Area with scores placed between ``cuts`` quantiles of each class; pairs in one cell count one half.
 
-    Repeated scores (such as a forest's vote shares) stay exact; only distinct
-    scores sharing a bin move the result. The per-group table has at most
-    ``bins`` rows, whatever the number of scored rows.
+    A score equal to a cut has a cell of its own, so repeated scores (such as a
+    forest's vote shares) stay exact. Any other cell holds about ``1 / cuts`` of
+    a class at most, however close the scores lie, which bounds the error.
     """
-    binned = df.withColumn(
-        "_bin", F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor(F.col(score) * F.lit(bins)))).cast("int")
-    )
-    sg = binned.groupBy(*group, "_bin").agg(
+    key = F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in group])
+    shares = [i / cuts for i in range(cuts + 1)]
+    quantiles = df.groupBy(key.alias("key")).agg(*[
+        F.percentile_approx(F.when(F.col(label) == c, F.col(score)), shares, 20 * cuts).alias(f"of_{c}") for c in (0, 1)
+    ])
+    # One row for each group, with a fixed number of cuts.
+    edges = {row["key"]: np.unique(np.array([*(row["of_0"] or []), *(row["of_1"] or [])], float)) for row in quantiles.collect()}
+
+    @pandas_udf("int")
+    def cell(keys: pd.Series, scores: pd.Series) -> pd.Series:
+        out = np.zeros(len(scores), np.int32)
+        for name, rows in scores.groupby(keys).indices.items():
+            found, values = edges[name], scores.to_numpy()[rows]
+            left = np.searchsorted(found, values)
+            out[rows] = left + np.searchsorted(found, values, "right")
+        return pd.Series(out)
+
+    sg = df.where(F.col(score).isNotNull()).withColumn("_bin", cell(key, F.col(score).cast("double"))).groupBy(*group, "_bin").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
     above = Window.partitionBy(*group).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)

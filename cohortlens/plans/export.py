@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans.prepare import PREPARED_WITH_LINEAGE, prepared_rows, prepared_table, remember_prepared
+from cohortlens.plans.prepare import PREPARED_WITH_LINEAGE, materialise_prepared, prepared_table
 from cohortlens.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS
 from cohortlens.session import new_run_dir
 from cohortlens.sources import csv_io
@@ -14,9 +14,7 @@ from cohortlens.sources import csv_io
 def export_cohort_folders_to(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
     """Write one CSV folder per cohort and report the rows each holds."""
     csv_io.write_cohort_folders(prepared.select(*PREPARED_COLUMNS), path)
-    # Counted from what was written, so the report reflects the files.
-    written = spark.read.option("header", True).csv(path)
-    return written.groupBy(F.col(csv_io.PARTITION).alias("cohort")).agg(F.count(F.lit(1)).alias("rows_written"))
+    return prepared.groupBy(F.col("Dataset_Type").alias("cohort")).agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def export_cohort_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +25,10 @@ def export_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every cleaned row (21 columns and lineage) as one CSV folder with header."""
     path = new_run_dir(spark, "merged_table")
     columns = [*PREPARED_COLUMNS, *LINEAGE_COLUMNS]
-    csv_io.write_merged(prepared_table(spark, data_dir).select(*columns), path)
-    written = spark.read.option("header", True).csv(path)
-    return written.agg(F.count(F.lit(1)).alias("rows_written")).withColumn(
-        "columns_written", F.lit(len(written.columns)).cast("int")
+    prepared = prepared_table(spark, data_dir).select(*columns)
+    csv_io.write_merged(prepared, path)
+    return prepared.agg(F.count(F.lit(1)).alias("rows_written")).withColumn(
+        "columns_written", F.lit(len(columns)).cast("int")
     )
 
 
@@ -44,8 +42,7 @@ def read_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_intake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation job: write the cleaned table merged (Parquet) and per cohort (CSV)."""
     root = new_run_dir(spark, "prepare_intake_table")
-    prepared_rows(spark, data_dir).write.mode("overwrite").parquet(f"{root}/merged")
-    remember_prepared(spark, data_dir, f"{root}/merged")
+    materialise_prepared(spark, data_dir, f"{root}/merged")
     merged = spark.read.schema(PREPARED_WITH_LINEAGE).parquet(f"{root}/merged")
     csv_io.write_cohort_folders(merged, f"{root}/by_cohort")
     return merged

@@ -18,7 +18,7 @@ from cohortlens.operators import evaluation as ev
 from cohortlens.operators import models as M
 from cohortlens.operators.sampling import stratified_folds, stratified_split
 from cohortlens.plans.prepare import prepared_table
-from cohortlens.plans.scores import comparison_from_scored
+from cohortlens.plans.scores import best_by_metric, comparison_from_scored
 from cohortlens.schema import FEATURES, LABEL
 from cohortlens.session import new_run_dir
 
@@ -179,7 +179,9 @@ def compare_models(spark: SparkSession, data_dir: str, forest: M.ForestParams =
     split = split_rows(spark, data_dir).cache()
     cv = cross_validate(training_folds(split), forest)
     preds, fits = held_out_predictions(split, forest)
-    preds = preds.cache()
+    # Written once: every figure below comes from these predictions, and no task carries the forest again.
+    preds.write.parquet(f"{out_dir}/predictions")
+    preds = spark.read.parquet(f"{out_dir}/predictions")
     scored = preds.select(
         F.col("Model").alias("model"), "split", F.col(LABEL).alias("label"),
         F.col("probability").alias("score"), "prediction",
@@ -201,6 +203,10 @@ def compare_models(spark: SparkSession, data_dir: str, forest: M.ForestParams =
     importance_table(spark, fits[FOREST]).orderBy("Rank").coalesce(1).write.mode("overwrite").csv(
         f"{out_dir}/feature_importance", header=True
     )
+    best_by_metric(result, [], "Model", ["Precision", "F1_Score", "ROC_AUC"]).coalesce(1).write.mode("overwrite").csv(
+        f"{out_dir}/best_models", header=True
+    )
+    ev.classification_report(scored, ["model", "split"]).write.mode("overwrite").parquet(f"{out_dir}/classification_report")
     ev.roc_curve(test, ["model"]).write.mode("overwrite").parquet(f"{out_dir}/roc_points")
     ev.confusion_matrix(test, ["model"]).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     return result

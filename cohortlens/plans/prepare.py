@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from cohortlens.schema import CATEGORY_COLUMNS, LINEAGE_COLUMNS, PREPARED_COLUMNS, PREPARED_SCHEMA
 from cohortlens.session import new_run_dir, reliable_checkpoint
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import inputs_version, read_table
 
 PSEUDONYM_ORDER = ["source_order", "delivered_at", "file_id"]
 
@@ -121,7 +121,7 @@ def prepare(tagged: DataFrame, code_dictionary: DataFrame | None = None) -> Data
     df = pseudonymise(dated, offsets)
     df = add_date_features(df, offsets.select(F.min("_first_ts")).scalar())
     df = add_lookups(df)
-    df = apply_codes(df, dictionary, CATEGORY_COLUMNS, max_rows=entries)
+    df = apply_codes(df, dictionary, CATEGORY_COLUMNS)
     df = add_derived(df)
     return df.select(*PREPARED_COLUMNS, *LINEAGE_COLUMNS)
 
@@ -244,7 +244,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four coded columns replaced by their fitted codes."""
     known = tag_known(spark, data_dir)
     dictionary = reliable_checkpoint(fit_codes(known, CATEGORY_COLUMNS))
-    return apply_codes(known, dictionary, CATEGORY_COLUMNS, max_rows=dictionary.count()).select(
+    return apply_codes(known, dictionary, CATEGORY_COLUMNS).select(
         "file_id", "sheet_row", *[F.col(c).cast("int").alias(c) for c in CATEGORY_COLUMNS]
     )
 
@@ -259,7 +259,9 @@ def pseudonymise_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------- materialised cleaned table
 
-_MATERIALISED: dict[tuple[str, str], str] = {}
+# The written table of an application and data folder, with the version of the inputs it was made from.
+_MATERIALISED: dict[tuple[str, str], tuple[str, str]] = {}
+_INPUTS = ["intake_rows", "intake_files", "cohorts"]
 
 
 def write_prepared(df: DataFrame, path: str) -> str:
@@ -268,21 +270,26 @@ def write_prepared(df: DataFrame, path: str) -> str:
     return path
 
 
-def remember_prepared(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Record ``path`` as the written cleaned table of ``data_dir`` for later reports of this application."""
-    _MATERIALISED[(spark.sparkContext.applicationId, data_dir)] = path
+def materialise_prepared(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the cleaned table of ``data_dir`` to ``path`` and record it for later reports of this application.
+
+    The version is taken before the rows are read: inputs that change meanwhile
+    make the next report prepare them again.
+    """
+    version = inputs_version(spark, data_dir, _INPUTS)
+    write_prepared(prepared_rows(spark, data_dir), path)
+    _MATERIALISED[(spark.sparkContext.applicationId, data_dir)] = (version, path)
 
 
 def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table of ``data_dir``, prepared once per application and read back.
+    """The cleaned table of ``data_dir``, prepared once for each state of its inputs and read back.
 
     Reports read the written Parquet table, so their scans prune columns and
-    push filters down instead of recomputing the preparation each time. The
-    latest table written by the preparation job is used when there is one.
+    push filters down instead of recomputing the preparation each time. New,
+    removed or rewritten input files lead to a new table.
     """
     key = (spark.sparkContext.applicationId, data_dir)
-    path = _MATERIALISED.get(key)
-    if path is None:
-        path = write_prepared(prepared_rows(spark, data_dir), new_run_dir(spark, "prepared") + "/merged")
-        _MATERIALISED[key] = path
-    return spark.read.schema(PREPARED_WITH_LINEAGE).parquet(path)
+    version, _ = _MATERIALISED.get(key, ("", ""))
+    if version != inputs_version(spark, data_dir, _INPUTS):
+        materialise_prepared(spark, data_dir, new_run_dir(spark, "prepared") + "/merged")
+    return spark.read.schema(PREPARED_WITH_LINEAGE).parquet(_MATERIALISED[key][1])

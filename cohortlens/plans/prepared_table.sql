@@ -3,7 +3,7 @@
 -- Spark preparation job; other checks wrap it as a CTE named "prepared".
 WITH tagged AS (
   SELECT r.*, f.cohort, f.delivered_at, c.source_order,
-         trim(r.Date_Intake) AS d
+         trim(r.Date_Intake, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS d
   FROM intake_rows r
   JOIN intake_files f USING (file_id)
   LEFT JOIN cohorts c ON c.cohort = f.cohort

@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -15,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "cohortlens.output.dir"
+STATE_DIR_CONF = "cohortlens.state.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -64,6 +66,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def job_state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a streaming job over ``data_dir`` keeps its progress and results.
+
+    Under ``cohortlens.state.dir`` the folder is the same in every run, so a job
+    resumes where it stopped. Without that setting each run starts afresh.
+    """
+    root = spark.conf.get(STATE_DIR_CONF, None)
+    if not root:
+        return new_run_dir(spark, job)
+    return f"{root.rstrip('/')}/{job}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of ``job``.
 

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from cohortlens.schema import MISSING_TOKENS, PREPARED_SCHEMA
 
 PARTITION = "cohort"
+# Values may hold line breaks, so a file is read whole by one task; this bounds its size.
+ROWS_PER_FILE = 500_000
 
 
 def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Type") -> str:
@@ -26,6 +28,7 @@ def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Ty
         df.withColumn(PARTITION, F.col(cohort_col))
         .write.mode("overwrite")
         .partitionBy(PARTITION)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
@@ -39,7 +42,7 @@ def write_cohort_folders(df: DataFrame, path: str, cohort_col: str = "Dataset_Ty
 def write_merged(df: DataFrame, path: str) -> str:
     """All cohorts together as one CSV folder with header; nulls as empty fields."""
     (
-        df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
+        df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).option("header", True).option("nullValue", "").option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     return path
@@ -54,7 +57,7 @@ def read_cleaned_csv(
     """Read cleaned CSV folders with header and a declared schema, united by column name."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     frames = [
-        spark.read.option("header", True).option("emptyValue", "").schema(text_schema).csv(p)
+        spark.read.option("header", True).option("multiLine", True).option("emptyValue", "").schema(text_schema).csv(p)
         for p in paths
     ]
     df = frames[0]

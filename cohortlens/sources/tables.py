@@ -8,6 +8,7 @@ the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.schema import TABLE_SCHEMAS
 
@@ -21,6 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def inputs_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A mark that changes when a file of these tables is added, removed or rewritten.
+
+    The files are listed by Spark with name, size and modification time; their
+    content is not read.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        .load([table_path(data_dir, name) for name in names]).select("path", "length", "modificationTime")
+    )
+    mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{mark[0]}-{mark[1]}"
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

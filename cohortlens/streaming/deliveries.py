@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cohortlens.plans.ingest import INGESTED_COLUMNS, ingest, latest_delivery_per_path
 from cohortlens.plans.prepare import PREPARED_WITH_LINEAGE, prepare
 from cohortlens.schema import INTAKE_FILES_SCHEMA, SCORE_LOG_SCHEMA
-from cohortlens.session import new_run_dir
+from cohortlens.session import job_state_dir
 from cohortlens.sources import csv_io
 from cohortlens.sources.tables import read_stream, read_table
 from cohortlens.streaming.runner import batch_folder, batch_ids, run_available
@@ -68,7 +68,7 @@ def ingest_intake_incremental_at(spark: SparkSession, data_dir: str, state_dir:
 
 def ingest_intake_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every delivered workbook, ingested delivery by delivery."""
-    return ingest_intake_incremental_at(spark, data_dir, new_run_dir(spark, "ingest_intake_incremental"))
+    return ingest_intake_incremental_at(spark, data_dir, job_state_dir(spark, "ingest_intake_incremental", data_dir))
 
 
 # ---------------------------------------------------------------- upsert by path
@@ -94,7 +94,7 @@ def upsert_deliveries_by_path_at(spark: SparkSession, data_dir: str, state_dir:
 
 def upsert_deliveries_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redelivered path keeps only the rows of its latest delivery."""
-    return upsert_deliveries_by_path_at(spark, data_dir, new_run_dir(spark, "upsert_deliveries_by_path"))
+    return upsert_deliveries_by_path_at(spark, data_dir, job_state_dir(spark, "upsert_deliveries_by_path", data_dir))
 
 
 # ---------------------------------------------------------------- incremental preparation
@@ -124,7 +124,7 @@ def prepare_incremental_at(spark: SparkSession, data_dir: str, state_dir: str) -
 
 
 def prepare_intake_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_incremental_at(spark, data_dir, new_run_dir(spark, "prepare_intake_incremental"))
+    return prepare_incremental_at(spark, data_dir, job_state_dir(spark, "prepare_intake_incremental", data_dir))
 
 
 # ---------------------------------------------------------------- score log
@@ -178,4 +178,4 @@ def score_log_ingest_at(spark: SparkSession, data_dir: str, state_dir: str) -> D
 
 def score_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked, upserted score table read from the score log as a stream."""
-    return score_log_ingest_at(spark, data_dir, new_run_dir(spark, "score_log_ingest"))
+    return score_log_ingest_at(spark, data_dir, job_state_dir(spark, "score_log_ingest", data_dir))

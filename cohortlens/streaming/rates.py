@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import yes_no_code
 from cohortlens.operators.evaluation import valid_scores
-from cohortlens.session import new_run_dir
+from cohortlens.session import job_state_dir
 from cohortlens.sources.tables import read_stream, read_table
 from cohortlens.streaming.runner import run_available
 
@@ -54,7 +54,7 @@ def continuation_rate_stream(spark: SparkSession, data_dir: str, state_dir: str)
 
 
 def streaming_continuation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return continuation_rate_stream(spark, data_dir, new_run_dir(spark, "streaming_continuation_rate"))
+    return continuation_rate_stream(spark, data_dir, job_state_dir(spark, "streaming_continuation_rate", data_dir))
 
 
 def running_accuracy(scores_stream: DataFrame) -> DataFrame:
@@ -74,4 +74,4 @@ def score_accuracy_stream(spark: SparkSession, data_dir: str, state_dir: str) ->
 
 
 def streaming_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_accuracy_stream(spark, data_dir, new_run_dir(spark, "streaming_score_accuracy"))
+    return score_accuracy_stream(spark, data_dir, job_state_dir(spark, "streaming_score_accuracy", data_dir))
