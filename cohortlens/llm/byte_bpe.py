@@ -64,12 +64,17 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, from lines of base64 token and rank."""
+    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class _Codec:
     """A worker's DuckDB tables for one vocabulary, and the words it has encoded."""
 
     def __init__(self, rank_file: bytes, pattern: str):
-        pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = parse_ranks(rank_file)
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.known: dict[str, tuple[bytes, bytes]] = {}

@@ -42,7 +42,7 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into sequences of a power of two of at most 2048 tokens."""
     docs = _table(spark, data_dir, "documents")
-    pieces = packing.pack_documents(docs, packing.read_tokenizer(), end_id=1, longest=2048, with_ids=False)
+    pieces = packing.pack_documents(docs, byte_bpe.read_ranks(), end_id=1, longest=2048, with_ids=False)
     return pieces.withColumn("offset", F.lit(0).cast("bigint"))
 
 

@@ -9,17 +9,19 @@ them that way.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
+from cohortlens.llm.byte_bpe import SPLIT_PATTERN, parse_ranks
+
 _CHARS_AT_ONCE = 1 << 20
 
 
@@ -29,19 +31,14 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * whole + [1 << i for i in range(rest.bit_length() - 1, -1, -1) if rest >> i & 1]
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer file's JSON; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, end_id: int = 1, longest: int = 2048, with_ids: bool = True,
+    docs: DataFrame, rank_file: bytes, end_id: int = 1, longest: int = 2048, with_ids: bool = True,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``ids``.
 
-    ``longest`` is a power of two. Every text is encoded whole, without special
+    ``rank_file`` is a vocabulary as ``byte_bpe.read_ranks`` returns it, and
+    ``longest`` a power of two. Every text is encoded whole, without special
     tokens, and ``end_id`` is added; a null or empty text has that id alone.
     ``ids_crc32`` is of the piece's ids as little-endian unsigned 32-bit numbers.
     Each piece is one whole sequence. Every row of ``docs`` is packed, also with
@@ -57,11 +54,9 @@ def pack_documents(
     arrow = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        tokenizer = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={}
+        )
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             doc_ids = batch.column(0)
@@ -72,8 +67,8 @@ def pack_documents(
                     chars += len(texts[end])
                     end += 1
                 which, starts, lengths, sums, totals, ids = [], [], [], [], [], []
-                for i, encoded in enumerate(tokenizer.encode_batch_fast(texts[at:end], add_special_tokens=False), at):
-                    tokens = np.array([*encoded.ids, end_id], "<u4")
+                for i in range(at, end):
+                    tokens = np.array([*tokenizer.encode_ordinary(texts[i]), end_id], "<u4")
                     start = 0
                     for length in piece_lengths(len(tokens), longest):
                         piece = tokens[start : start + length]

@@ -61,33 +61,23 @@ def features(text: str) -> np.ndarray:
     return found
 
 
-def _thresholds(free: np.ndarray) -> np.ndarray:
-    """Rising thresholds from free numbers: the first one, then logarithms of the gaps."""
-    return free[0] + np.concatenate(([0.0], np.cumsum(np.exp(free[1:]))))
-
-
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, turns: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of greatest likelihood, all grades weighing the same."""
-    weight = 1 / np.bincount(grade, minlength=grades)[grade] / grades
-    rows = np.arange(len(x))
+    """Weights and thresholds that best tell, for every threshold, the grades above it from those below.
+
+    All grades weigh the same. The loss is convex and its least value has the
+    thresholds in order, since all share one weight vector.
+    """
+    weight = (1 / np.bincount(grade, minlength=grades)[grade] / grades).astype(x.dtype)[:, None]
+    above = (grade[:, None] > np.arange(grades - 1)).astype(x.dtype)
 
     def slope(at: np.ndarray) -> np.ndarray:
-        w, free = at[: x.shape[1]].astype(x.dtype), at[x.shape[1] :]
-        above = np.ones((len(x), grades + 1))  # probability of at least each grade
-        above[:, 1:grades] = sigmoid((x @ w)[:, None] - _thresholds(free))
-        above[:, grades] = 0
-        high, low = above[rows, grade], above[rows, grade + 1]
-        share = np.maximum(high - low, 1e-12)
-        by_threshold = np.zeros((len(x), grades + 1))
-        by_threshold[rows, grade] += high * (1 - high) / share
-        by_threshold[rows, grade + 1] -= low * (1 - low) / share
-        to_threshold = weight @ by_threshold[:, 1:grades]
-        to_free = np.cumsum(to_threshold[::-1])[::-1].copy()
-        to_free[1:] *= np.exp(free[1:])
-        return np.concatenate(((weight * (high + low - 1)).astype(x.dtype) @ x + 1e-5 * w, to_free))
-
-    best = minimise(slope, np.zeros(x.shape[1] + grades - 1), turns, step=2.0)
-    return best[: x.shape[1]], _thresholds(best[x.shape[1] :])
+        w, thresholds = at[: x.shape[1]], at[x.shape[1] :]
+        miss = weight * (sigmoid((x @ w)[:, None] - thresholds) - above)
+        return np.concatenate((miss.sum(axis=1) @ x + x.dtype.type(1e-5) * w, -miss.sum(axis=0)))
+
+    size = 1 + float(np.einsum("ij,ij->i", x, x).mean())
+    best = minimise(slope, np.zeros(x.shape[1] + grades - 1, x.dtype), turns, step=x.dtype.type(4 / size / (grades - 1)))
+    return best[: x.shape[1]], best[x.shape[1] :]
 
 
 def fit_quality_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",

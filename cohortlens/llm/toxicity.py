@@ -37,6 +37,8 @@ _WINDOW = 6
 _SHORTEST, _LONGEST_STEM = 4, 7
 _WORDS_KEPT = 300_000
 _TERMS_HELD = 100_000
+# Weights of ``features`` before training; misspellings keep theirs where the examples hold none.
+_PRIOR = np.array([-2.0, 3.0, 3.0, 0.0, 0.0])
 #: Times more often in toxic texts than in others that a term must be.
 _LIFT = 25
 
@@ -126,7 +128,7 @@ class LexiconAutomaton:
 class ToxicityModel:
     terms: list[str]
     harmless: frozenset[str] = frozenset()  # near a term, but at home in texts that are not toxic
-    weights: np.ndarray = field(default_factory=lambda: np.array([-2.0, 2.0, 1.0, 0.0, 0.0]))
+    weights: np.ndarray = field(default_factory=_PRIOR.copy)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("_automaton", "_known")}
@@ -273,7 +275,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     y, x = np.array([label for label, _ in seen]), np.array([values for _, values in seen])
     weight = np.where(y == 1, 0.5 / toxic, 0.5 / max(clean, 1))
     model.weights = minimise(
-        lambda w: x.T @ (weight * (sigmoid(x @ w) - y)) + 1e-4 * w, np.zeros(x.shape[1]), turns=2000, step=0.3
+        lambda w: x.T @ (weight * (sigmoid(x @ w) - y)) + 1e-4 * (w - _PRIOR), _PRIOR, turns=2000, step=0.3
     )
     return model
 
