@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import line_dedup, packing, quality, simhash, toxicity
+from cohortlens.llm import byte_bpe, line_dedup, packing, quality, simhash, toxicity
 from cohortlens.llm.jobs import training_labels
 from cohortlens.session import new_run_dir
 
@@ -38,7 +38,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of at most 2048 ids, each from one document."""
-    return packing.pack_documents(docs, packing.read_tokenizer(), end_id=1, longest=2048)
+    return packing.pack_documents(docs, byte_bpe.read_ranks(), end_id=1, longest=2048)
 
 
 STAGES = [
