@@ -116,10 +116,6 @@ def score_groups(df: DataFrame, group: list[str], label: str = "label", score: s
     )
 
 
-def _class_totals(sg: DataFrame, group: list[str]) -> DataFrame:
-    return sg.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-
-
 def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """Area under the ROC curve: P(label-1 outscores label-0), ties one half; null if a class is missing."""
     sg = score_groups(df, group, label, score)
@@ -180,33 +176,27 @@ def roc_curve(df: DataFrame, group: list[str], label: str = "label", score: str
     class give no rows.
     """
     sg = score_groups(df, group, label, score).withColumn("_one", F.lit(1))
+    counts = F.struct("pos", "neg")
     ranked = grouped_running_totals(
-        sg, group, [F.desc(score)], {"_pos_before": "pos", "_neg_before": "neg", "_idx": "_one"}
-    )
-    totals = _class_totals(sg, group)
-    counts = sg.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    nxt = ranked.select(
-        *group, (F.col("_idx") - 1).alias("_idx"), F.col("pos").alias("_next_pos"), F.col("neg").alias("_next_neg")
-    )
-    joined = ranked.join(nxt, [*group, "_idx"], "left").join(counts, group).join(totals, group)
-    joined = joined.where((F.col("P") > 0) & (F.col("N") > 0))
-    keep = (
-        (F.col("_idx") == 0)
-        | (F.col("_idx") == F.col("_size") - 1)
-        | (F.col("_next_pos") != F.col("pos"))
-        | (F.col("_next_neg") != F.col("neg"))
-    )
-    kept = joined.where(keep).withColumn("_one", F.lit(1))
-    numbered = grouped_running_totals(kept, group, [F.desc(score)], {"_point": "_one"})
-    points = numbered.select(
-        *group,
-        (F.col("_point") + 1).cast("int").alias("point"),
-        F.col(score).cast("double").alias("threshold"),
-        ((F.col("_neg_before") + F.col("neg")) / F.col("N")).alias("fpr"),
-        ((F.col("_pos_before") + F.col("pos")) / F.col("P")).alias("tpr"),
+        sg, group, [F.desc(score)], {"_pos_before": "pos", "_neg_before": "neg", "_idx": "_one"},
+        totals={"P": "pos", "N": "neg", "_size": "_one"}, following={"_first_of_next": F.max_by(counts, F.col(score))},
+    ).where((F.col("P") > 0) & (F.col("N") > 0))
+    ahead = F.lead(counts).over(Window.partitionBy("range", *group).orderBy(F.desc(score)))
+    kept = ranked.withColumn("_next", F.coalesce(ahead, F.col("_first_of_next"))).where(
+        (F.col("_idx") == 0) | (F.col("_idx") == F.col("_size") - 1) | (F.col("_next") != counts)
     )
-    origin = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
-        *group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
+    numbered = grouped_running_totals(kept.drop("range", "_next", "_first_of_next"), group, [F.desc(score)], {"_point": "_one"})
+
+    def point(number: Column, threshold: Column, fpr: Column, tpr: Column) -> Column:
+        return F.struct(
+            number.cast("int").alias("point"), threshold.cast("double").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr")
+        )
+
+    here = point(
+        F.col("_point") + 1, F.col(score),
+        (F.col("_neg_before") + F.col("neg")) / F.col("N"), (F.col("_pos_before") + F.col("pos")) / F.col("P"),
     )
-    return points.unionByName(origin)
+    origin = point(F.lit(0), F.lit(None), F.lit(0.0), F.lit(0.0))
+    # A group's first point brings the origin with it.
+    points = F.when(F.col("_point") == 0, F.array(origin, here)).otherwise(F.array(here))
+    return numbered.select(*group, F.explode(points).alias("_p")).select(*group, "_p.*")

@@ -64,20 +64,42 @@ def grouped_running_totals(
     order_by: list[Column],
     values: dict[str, str],
     buckets: int | None = None,
+    totals: dict[str, str] | None = None,
+    following: dict[str, Column] | None = None,
 ) -> DataFrame:
     """``running_totals`` restarted at each group of ``group_cols``.
 
-    The global order is the group key, then ``order_by``; the total before a
-    group's first row is subtracted. Groups may be arbitrarily large: no group
-    is ever held by one task.
+    Ranges follow the group key, then ``order_by``. Offsets are kept for each
+    range and group, so rows are joined and windowed on both: no task ever holds a
+    whole group. The same small table gives ``totals``, ``out -> col`` sums over
+    the whole group, and ``following``, aggregates over the group's rows in its
+    next range (null in its last).
     """
+    n = buckets or _default_buckets(df)
     order = [F.col(c) for c in group_cols] + list(order_by)
-    glob = running_totals(df, order, values, buckets)
-    starts = glob.groupBy(*group_cols).agg(*[F.min(o).alias(f"_gs_{o}") for o in values])
-    out = glob.join(starts, group_cols)
-    for o in values:
-        out = out.withColumn(o, F.col(o) - F.col(f"_gs_{o}"))
-    return out.drop(*[f"_gs_{o}" for o in values])
+    ranged = reliable_checkpoint(df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id()))
+
+    part = [_BUCKET, *group_cols]
+    sums = {**values, **(totals or {})}
+    parts = ranged.groupBy(*part).agg(
+        *[F.sum(c).alias(f"_ps_{o}") for o, c in sums.items()], *[a.alias(f"_pf_{o}") for o, a in (following or {}).items()]
+    )
+    ranges = Window.partitionBy(*group_cols).orderBy(_BUCKET)
+    before, whole = ranges.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*group_cols)
+    offsets = parts.select(
+        *part,
+        *[F.coalesce(F.sum(f"_ps_{o}").over(before), F.lit(0)).alias(f"_bo_{o}") for o in values],
+        *[F.sum(f"_ps_{o}").over(whole).alias(o) for o in totals or {}],
+        *[F.lead(f"_pf_{o}").over(ranges).alias(o) for o in following or {}],
+    )
+    within = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    out = join_lookup(ranged, offsets, part)
+    for o, c in values.items():
+        out = out.withColumn(o, F.col(f"_bo_{o}") + F.coalesce(F.sum(c).over(within), F.lit(0)))
+    if following:
+        # Left for the caller, who may look ahead within a range too.
+        out = out.withColumnRenamed(_BUCKET, "range")
+    return out.drop(_BUCKET, *[f"_bo_{o}" for o in values])
 
 
 def hash_prefix_length(rows: int, rows_per_bucket: int = 1 << 20) -> int:

@@ -7,7 +7,7 @@ anything is shuffled. Several statistics share one pass where they can.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import round_half_even
@@ -66,21 +66,16 @@ def duplicate_rows(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
 def quartiles(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
     """Exact interpolated Q1 and Q3 (position (n-1)q) of each column per group.
 
-    Spark's ``percentile`` keeps a count per distinct value, so its memory
-    follows the number of distinct values of a group, not its rows.
+    Spark's ``percentile`` skips nulls and keeps a count per distinct value, so
+    its memory follows the number of distinct values of a group, not its rows.
     """
-    long = _long(df, [group], columns).where(F.col("value").isNotNull())
-    agg = long.groupBy(group, "column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
-    )
-    present = df.select(group).distinct().withColumn(
-        "column_name", F.explode(F.array(*[F.lit(c) for c in columns]))
-    )
-    return join_lookup(present, agg, [group, "column_name"], "left").select(
-        group, "column_name",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
-    )
+    return _quartiles(df, group, columns, F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))))
+
+
+def _quartiles(df: DataFrame, group: str, columns: list[str], quantiles: Column) -> DataFrame:
+    return _long(df, [group], columns).groupBy(group, "column_name").agg(
+        F.count("value").alias("n"), quantiles.alias("_q")
+    ).select(group, "column_name", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
 
 
 def approx_quartiles(df: DataFrame, group: str, columns: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -89,19 +84,7 @@ def approx_quartiles(df: DataFrame, group: str, columns: list[str], accuracy: in
     The sketch has bounded size per group, so cost stays flat however many
     distinct values a cohort holds. The returned values occur in the data.
     """
-    long = _long(df, [group], columns).where(F.col("value").isNotNull())
-    agg = long.groupBy(group, "column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("_q"),
-    )
-    present = df.select(group).distinct().withColumn(
-        "column_name", F.explode(F.array(*[F.lit(c) for c in columns]))
-    )
-    return join_lookup(present, agg, [group, "column_name"], "left").select(
-        group, "column_name",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
-    )
+    return _quartiles(df, group, columns, F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), accuracy))
 
 
 def iqr_fences(quarts: DataFrame, k: float = 1.5) -> DataFrame:
@@ -112,14 +95,9 @@ def iqr_fences(quarts: DataFrame, k: float = 1.5) -> DataFrame:
 def outlier_counts(df: DataFrame, group: str, columns: list[str], max_groups: int) -> DataFrame:
     """Fences and the number of values strictly outside them; nothing is removed."""
     fences = iqr_fences(quartiles(df, group, columns)).select(group, "column_name", "lower", "upper")
-    long = _long(df, [group], columns).where(F.col("value").isNotNull())
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    counts = join_lookup(long, fences, [group, "column_name"], max_rows=max_groups * len(columns)).groupBy(
-        group, "column_name"
-    ).agg(F.count_if(outside).alias("outliers"))
-    return join_lookup(fences, counts, [group, "column_name"], "left").select(
-        group, "column_name", "lower", "upper", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")
-    )
+    fenced = join_lookup(_long(df, [group], columns), fences, [group, "column_name"], max_rows=max_groups * len(columns))
+    return fenced.groupBy(group, "column_name", "lower", "upper").agg(F.count_if(outside).alias("outliers"))
 
 
 def outlier_rows(df: DataFrame, group: str, columns: list[str], key: str, max_groups: int) -> DataFrame:

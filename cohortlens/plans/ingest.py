@@ -112,9 +112,7 @@ def split_valid(ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows unchanged, quarantined rows with their invalid columns)."""
     flagged = invalid_columns(ingested)
     bad = F.size("invalid_columns") > 0
-    accepted = flagged.where(~bad).drop("invalid_columns")
-    quarantined = flagged.where(bad)
-    return accepted, quarantined
+    return flagged.where(~bad).drop("invalid_columns"), flagged.where(bad)
 
 
 # ---------------------------------------------------------------- deliveries
@@ -156,14 +154,19 @@ def rows_of_latest_deliveries(rows: DataFrame, files: DataFrame, cohorts: DataFr
     return join_lookup(ingested, latest.select("file_id"), "file_id", "left_semi")
 
 
-
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation job: write accepted rows unchanged and quarantined rows with their invalid columns."""
-    accepted, quarantined = split_valid(ingested_rows(spark, data_dir))
-    root = new_run_dir(spark, "quarantine_invalid_rows")
-    accepted.write.mode("overwrite").parquet(f"{root}/accepted")
-    quarantined.write.mode("overwrite").parquet(f"{root}/quarantined")
-    return spark.read.parquet(f"{root}/quarantined").select(
+    """Validation job: write accepted rows unchanged and quarantined rows with their invalid columns.
+
+    Both are written in one pass, as the folders ``quarantined=false`` and
+    ``quarantined=true``; accepted rows have no ``invalid_columns``.
+    """
+    bad = F.size("invalid_columns") > 0
+    checked = invalid_columns(ingested_rows(spark, data_dir)).withColumns({
+        "quarantined": bad, "invalid_columns": F.when(bad, F.col("invalid_columns")),
+    })
+    path = new_run_dir(spark, "quarantine_invalid_rows")
+    checked.write.partitionBy("quarantined").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where("quarantined").select(
         "file_id", "sheet_row", F.col("cohort").alias("Dataset_Type"), "invalid_columns"
     )
 

@@ -6,8 +6,7 @@ batch id, overwriting that folder if the batch is replayed after a failure;
 the streaming checkpoint records which manifest files are done. Together this
 gives exactly-once processing across stops and restarts.
 
-The sheet rows of a batch's deliveries are picked with a semi-join on
-``file_id``; when the landing table is partitioned by delivery, dynamic
+The sheet rows of a batch's deliveries are picked by joining on ``file_id``; when the landing table is partitioned by delivery, dynamic
 partition pruning limits that read to the batch's own files.
 """
 
@@ -23,7 +22,7 @@ from cohortlens.schema import INTAKE_FILES_SCHEMA, SCORE_LOG_SCHEMA
 from cohortlens.session import job_state_dir
 from cohortlens.sources import csv_io
 from cohortlens.sources.tables import read_stream, read_table
-from cohortlens.streaming.runner import batch_folder, batch_ids, run_available
+from cohortlens.streaming.runner import batch_folder, batch_ids, is_written, run_available
 
 DELIVERIES = "deliveries"
 ROWS = "rows"
@@ -36,8 +35,9 @@ def _ingest_batch(spark: SparkSession, data_dir: str, state_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         batch.write.mode("overwrite").parquet(batch_folder(f"{state_dir}/{DELIVERIES}", batch_id))
-        delivered = rows.join(batch.select("file_id"), "file_id", "left_semi")
-        ingested = ingest(delivered, batch, cohorts, keep=["delivered_at", "path"])
+        # The ids' range reaches the scan; the join with the batch picks its rows.
+        first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
+        ingested = ingest(rows.where(F.col("file_id").between(first, last)), batch, cohorts, keep=["delivered_at", "path"])
         ingested.write.mode("overwrite").parquet(batch_folder(f"{state_dir}/{ROWS}", batch_id))
         batch.unpersist()
 
@@ -103,24 +103,18 @@ def prepare_incremental_at(spark: SparkSession, data_dir: str, state_dir: str) -
     """Keep the cleaned table current as deliveries arrive.
 
     A late delivery can shift every later pseudonym, a new text can shift
-    every code and an earlier date every day count, so after each batch the
-    cleaned table is rebuilt from all rows delivered so far and written as a
-    new version (merged Parquet and one CSV folder per cohort). Readers take
-    the latest complete version.
+    every code and an earlier date every day count, so once all waiting
+    deliveries are ingested, the cleaned table is rebuilt from all rows delivered
+    so far and written as a new version (merged Parquet and one CSV folder per
+    cohort). Without new deliveries the latest version stands.
     """
-    ingest_batch = _ingest_batch(spark, data_dir, state_dir)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id)
-        delivered = ingested_so_far(spark, state_dir)
-        version = batch_folder(f"{state_dir}/cleaned", batch_id)
-        prepare(delivered).write.mode("overwrite").parquet(f"{version}/merged")
+    ingest_deliveries(spark, data_dir, state_dir)
+    version = batch_folder(f"{state_dir}/cleaned", max(batch_ids(spark, f"{state_dir}/{ROWS}")))
+    if not is_written(spark, f"{version}/by_cohort"):
+        prepare(ingested_so_far(spark, state_dir)).write.mode("overwrite").parquet(f"{version}/merged")
         merged = spark.read.schema(PREPARED_WITH_LINEAGE).parquet(f"{version}/merged")
         csv_io.write_cohort_folders(merged, f"{version}/by_cohort")
-
-    run_available(read_stream(spark, data_dir, "intake_files"), state_dir, process)
-    latest = batch_folder(f"{state_dir}/cleaned", max(batch_ids(spark, f"{state_dir}/cleaned")))
-    return spark.read.schema(PREPARED_WITH_LINEAGE).parquet(f"{latest}/merged")
+    return spark.read.schema(PREPARED_WITH_LINEAGE).parquet(f"{version}/merged")
 
 
 def prepare_intake_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +157,9 @@ def scored_target(spark: SparkSession, state_dir: str) -> DataFrame:
     log = spark.read.schema(schema).option("basePath", f"{state_dir}/target_log").parquet(
         f"{state_dir}/target_log/batch_id=*"
     )
-    latest = log.groupBy(*SCORE_KEY).agg(F.max("batch_id").alias("batch_id"))
-    picked = log.join(latest, [*SCORE_KEY, "batch_id"], "left_semi")
-    # Rows equal in the key within one batch are copies; keep one, chosen deterministically.
+    # Rows equal in the key within one batch are copies; the greatest is kept.
     others = [c for c in SCORE_LOG_SCHEMA.fieldNames() if c not in SCORE_KEY]
-    one = picked.groupBy(*SCORE_KEY).agg(F.max(F.struct(*others)).alias("_row"))
+    one = log.groupBy(*SCORE_KEY).agg(F.max(F.struct("batch_id", *others)).alias("_row"))
     return one.select(*SCORE_KEY, "_row.*").select(*SCORE_LOG_SCHEMA.fieldNames())
 
 

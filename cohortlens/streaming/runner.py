@@ -51,3 +51,9 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
         int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
         if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
     )
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
