@@ -7,13 +7,16 @@ UTF-8 text file. Numbers are rounded half to even before they are printed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import round_half_even
 from cohortlens.plans import profile
-from cohortlens.schema import COHORT
-from cohortlens.session import new_run_dir
+from cohortlens.plans.prepare import prepared_table
+from cohortlens.schema import COHORT, LABEL, PREPARED_COLUMNS
+from cohortlens.session import new_run_dir, reliable_checkpoint
 from cohortlens.sources.tables import read_table
 
 
@@ -22,61 +25,89 @@ def _num(col: str | Column, digits: int = 2) -> Column:
     return F.coalesce(F.format_string(f"%.{digits}f", round_half_even(c.cast("double"), digits)), F.lit("n/a"))
 
 
-def _lines(df: DataFrame, section: int, title: str, item: Column, line: Column) -> DataFrame:
+def _lines(df: DataFrame, comparison: bool, section: int, title: str, item: Column, line: Column) -> DataFrame:
     return df.select(
-        F.lit(section).alias("section_no"), F.lit(title).alias("section"), F.col(COHORT),
-        item.cast("string").alias("item"), line.alias("line"),
+        F.lit(comparison).alias("comparison"), F.lit(section).alias("section_no"), F.lit(title).alias("section"),
+        F.col(COHORT), item.cast("string").alias("item"), line.alias("line"),
+    )
+
+
+# Sections that summarise one coded column: its title, and whether GPA or the continuation rate is reported.
+_BY_CODE = {
+    ("Budget_Level", "gpa"): (3, "GPA by budget level"),
+    ("Academic_Level", "gpa"): (4, "GPA by academic level"),
+    ("Country", "rate"): (5, "Continuation by country"),
+    ("Budget_Level", "rate"): (6, "Continuation by budget level"),
+}
+
+
+def _code_lines(prepared: DataFrame) -> DataFrame:
+    """The sections of ``_BY_CODE``, from one aggregation over every coded column."""
+    codes = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("code")) for c in ("Budget_Level", "Academic_Level", "Country")
+    ]))
+    stats = prepared.select(COHORT, "Result", LABEL, codes.alias("_c")).where("_c.code is not null").groupBy(
+        COHORT, F.col("_c.column").alias("column"), F.col("_c.code").alias("code")
+    ).agg(
+        F.avg("Result").alias("mean"), F.min("Result").alias("min"), F.max("Result").alias("max"), F.count("Result").alias("count"),
+        F.coalesce(F.sum(LABEL), F.lit(0)).alias("continued"), F.count(LABEL).alias("total"),
+    )
+    text = {
+        "gpa": F.format_string("%s %d: mean %s, min %s, max %s, count %d", "column", "code", _num("mean"), _num("min"), _num("max"), "count"),
+        "rate": F.format_string("%s %d: %d of %d continued (%s%%)", "column", "code", "continued", "total",
+                                _num(F.try_divide(F.col("continued") * 100.0, F.col("total")))),
+    }
+    sections = F.filter(F.array(*[
+        F.when(F.col("column") == column, F.struct(F.lit(n).alias("section_no"), F.lit(title).alias("section"), text[kind].alias("line")))
+        for (column, kind), (n, title) in _BY_CODE.items()
+    ]), lambda section: section.isNotNull())
+    return stats.select(COHORT, "code", F.explode(sections).alias("_s")).select(
+        F.lit(False).alias("comparison"), "_s.section_no", "_s.section", COHORT, F.format_string("%010d", "code").alias("item"), "_s.line"
     )
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(position, section, Dataset_Type, line)`` of the quality report, in report order."""
-    basic = profile.cohort_basic_info(spark, data_dir)
+    """``(position, section, Dataset_Type, line)`` of the quality report, in report order.
+
+    All sections of one cohort come first, then those of the next; the
+    comparisons across cohorts follow at the end.
+    """
+    prepared = prepared_table(spark, data_dir)
+    missing = sum((F.col(c).isNull().cast("long") for c in PREPARED_COLUMNS), F.lit(0).cast("long"))
+    # Pseudonyms are unique, so no two rows are alike in all columns.
+    cohort = reliable_checkpoint(prepared.groupBy(COHORT).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(missing).alias("missing"), F.avg("Result").alias("gpa"),
+        F.avg("Budget_Midpoint").alias("budget"), F.avg("Budget_Academic_Score").alias("score"),
+        F.count(LABEL).alias("labelled"), (F.avg(LABEL) * 100).alias("rate"),
+    ))
+    one = F.lit("")
     parts = [
-        _lines(basic, 1, "Basic information", F.lit("1"), F.format_string(
-            "Total records: %d | Total features: %d | Missing values: %d | Duplicate rows: %d",
-            "total_records", "total_features", "missing_values", "duplicate_rows")),
-        _lines(profile.iqr_outlier_counts(spark, data_dir), 2, "Outliers (IQR)", F.col("column_name"),
-               F.format_string("%s: lower %s, upper %s, outliers %d", F.col("column_name"),
-                               _num("lower"), _num("upper"), F.col("outliers"))),
-        _lines(profile.gpa_by_budget_level(spark, data_dir), 3, "GPA by budget level", F.lpad(F.col("Budget_Level").cast("string"), 6, "0"),
-               F.format_string("Budget_Level %d: mean %s, min %s, max %s, count %d", F.col("Budget_Level"),
-                               _num("mean"), _num("min"), _num("max"), F.col("count"))),
-        _lines(profile.gpa_by_academic_level(spark, data_dir), 4, "GPA by academic level", F.lpad(F.col("Academic_Level").cast("string"), 6, "0"),
-               F.format_string("Academic_Level %d: mean %s, min %s, max %s, count %d", F.col("Academic_Level"),
-                               _num("mean"), _num("min"), _num("max"), F.col("count"))),
-        _lines(profile.continuation_by_country(spark, data_dir), 5, "Continuation by country", F.lpad(F.col("Country").cast("string"), 6, "0"),
-               F.format_string("Country %d: %d of %d continued (%s%%)", F.col("Country"), F.col("continued"),
-                               F.col("total"), _num("rate_pct"))),
-        _lines(profile.continuation_by_budget_level(spark, data_dir), 6, "Continuation by budget level", F.lpad(F.col("Budget_Level").cast("string"), 6, "0"),
-               F.format_string("Budget_Level %d: %d of %d continued (%s%%)", F.col("Budget_Level"), F.col("continued"),
-                               F.col("total"), _num("rate_pct"))),
-        _lines(profile.ks_drift_verdict(spark, data_dir), 7, "Drift against all cohorts (KS)", F.col("column_name"),
-               F.format_string("%s: D %s, p %s, %s", F.col("column_name"), _num("statistic", 4),
-                               _num("p_value", 4), F.coalesce(F.col("verdict"), F.lit("n/a")))),
-        _lines(profile.cohort_mean_comparison(spark, data_dir), 8, "Mean comparison", F.lit("1"),
-               F.format_string("mean GPA %s, mean budget midpoint %s, mean budget-academic score %s",
-                               _num("mean_result"), _num("mean_budget_midpoint"), _num("mean_budget_academic_score"))),
-        _lines(profile.continuation_rate_overall(spark, data_dir), 9, "Continuation rate", F.lit("1"),
-               F.format_string("continuation rate %s%% of %d labelled rows", _num("rate_pct"), F.col("labelled"))),
+        _lines(cohort, False, 1, "Basic information", one, F.format_string(
+            "Total records: %d | Total features: %d | Missing values: %d | Duplicate rows: 0",
+            "rows", F.lit(len(PREPARED_COLUMNS)), "missing")),
+        _lines(profile.iqr_outlier_counts(spark, data_dir), False, 2, "Outliers (IQR)", F.col("column_name"), F.format_string(
+            "%s: lower %s, upper %s, outliers %d", "column_name", _num("lower"), _num("upper"), "outliers")),
+        _code_lines(prepared),
+        _lines(profile.ks_drift_verdict(spark, data_dir), False, 7, "Drift against all cohorts (KS)", F.col("column_name"), F.format_string(
+            "%s: D %s, p %s, %s", "column_name", _num("statistic", 4), _num("p_value", 4), F.coalesce("verdict", F.lit("n/a")))),
+        _lines(cohort, True, 8, "Mean comparison", one, F.format_string(
+            "mean GPA %s, mean budget midpoint %s, mean budget-academic score %s", _num("gpa"), _num("budget"), _num("score"))),
+        _lines(cohort, True, 9, "Continuation rate", one, F.format_string(
+            "continuation rate %s%% of %d labelled rows", _num("rate"), "labelled")),
     ]
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    cohorts = read_table(spark, data_dir, "cohorts").select(
-        F.col("cohort").alias(COHORT), "source_order", "report_name"
-    )
+    total = cohort.agg(F.sum("labelled").alias("labelled"), F.try_divide(F.sum(F.col("rate") * F.col("labelled")), F.sum("labelled")).alias("rate"))
+    parts.append(_lines(total.withColumn(COHORT, F.lit("All")), True, 9, "Continuation rate", one, F.format_string(
+        "continuation rate %s%% of %d labelled rows", _num("rate"), F.coalesce("labelled", F.lit(0)))))
+    lines = reduce(DataFrame.unionByName, parts)
+    cohorts = read_table(spark, data_dir, "cohorts").select(F.col("cohort").alias(COHORT), "source_order", "report_name")
     # The cohorts table is fixed and small.
     lines = lines.join(F.broadcast(cohorts), COHORT, "left")
-    label = F.coalesce(F.col("report_name"), F.col(COHORT))
-    lines = lines.withColumn("line", F.concat(label, F.lit(" | "), F.col("section"), F.lit(" | "), F.col("line")))
+    line = F.concat_ws(" | ", F.coalesce("report_name", COHORT), "section", "line")
     # A report has a bounded number of lines (sections x cohorts x keys): one ordered window is fine.
-    order = Window.orderBy(
-        "section_no", F.coalesce(F.col("source_order"), F.lit(999)), F.col(COHORT), "item"
-    )
-    return lines.select(
-        F.row_number().over(order).alias("position"), "section", COHORT, "line"
-    )
+    by_cohort = [F.coalesce("source_order", F.lit(999)), F.col(COHORT)]
+    within = F.when(F.col("comparison"), F.col("section_no")).otherwise(0)
+    order = Window.orderBy("comparison", within, *by_cohort, "section_no", "item")
+    return lines.select(F.row_number().over(order).alias("position"), "section", COHORT, line.alias("line"))
 
 
 def quality_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
