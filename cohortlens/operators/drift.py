@@ -159,6 +159,43 @@ def approx_statistic(
     return _finish(_gap_table(counts, cohorts, "all")).drop("k")
 
 
+def month_numerators(df: DataFrame, group: str, year: str, month: str, columns: list[str]) -> DataFrame:
+    """``(group, year, month, column_name, n, m, k, statistic)``: each month against the calendar month before.
+
+    Each month's value counts are its own sample and the next month's baseline,
+    so one pass over the rows serves both. Months without rows are left out.
+    """
+    index = (F.col(year) * 12 + F.col(month) - 1).alias("_month")
+    long = df.where(F.col(year).isNotNull() & F.col(month).isNotNull()).select(
+        group, index, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+        ])).alias("_kv"),
+    ).select(group, "_month", "_kv.*")
+    # A month with nulls only keeps a row, with a count of 0.
+    counts = long.groupBy(group, "_month", "column_name", "value").agg(F.count("value").alias("_count"))
+    none = F.lit(0).cast("long")
+    roles = F.array(
+        F.struct(F.col("_month").alias("_month"), F.col("_count").alias("n"), none.alias("m"), F.lit(True).alias("own")),
+        F.struct((F.col("_month") + 1).alias("_month"), none.alias("n"), F.col("_count").alias("m"), F.lit(False).alias("own")),
+    )
+    both = counts.select(group, "column_name", "value", F.explode(roles).alias("_r")).select(group, "column_name", "value", "_r.*")
+    sample = [group, "_month", "column_name"]
+    merged = both.groupBy(*sample, "value").agg(F.sum("n").alias("n"), F.sum("m").alias("m"), F.max("own").alias("own"))
+    upto = Window.partitionBy(*sample).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*sample)
+    sums = merged.select(
+        *sample, "own", F.sum("n").over(upto).alias("_cum_n"), F.sum("m").over(upto).alias("_cum_m"),
+        F.sum("n").over(whole).alias("n"), F.sum("m").over(whole).alias("m"),
+    )
+    gap = F.abs(F.col("_cum_n").cast(_DEC) * F.col("m").cast(_DEC) - F.col("_cum_m").cast(_DEC) * F.col("n").cast(_DEC))
+    per = sums.groupBy(*sample, "n", "m").agg(F.max(gap).alias("k"), F.max("own").alias("own")).where("own")
+    stat = F.when((F.col("n") > 0) & (F.col("m") > 0), F.col("k").cast("double") / (F.col("n").cast("double") * F.col("m")))
+    return per.select(
+        group, F.floor(F.col("_month") / 12).cast("int").alias(year), (F.col("_month") % 12 + 1).cast("int").alias(month),
+        "column_name", "n", "m", "k", stat.alias("statistic"),
+    )
+
+
 # ---------------------------------------------------------------- p-values
 
 def exact_p_value(n: int, m: int, k: int) -> float:

@@ -19,7 +19,7 @@ from cohortlens.operators import models as M
 from cohortlens.operators.sampling import stratified_folds, stratified_split
 from cohortlens.plans.prepare import prepared_table
 from cohortlens.plans.scores import best_by_metric, comparison_from_scored
-from cohortlens.schema import FEATURES, LABEL
+from cohortlens.schema import COHORT, FEATURES, LABEL, LINEAGE_COLUMNS
 from cohortlens.session import new_run_dir
 
 KEY = "Name"
@@ -28,11 +28,8 @@ FOLDS = 5
 LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
 
 
-def model_rows_of(prepared: DataFrame) -> DataFrame:
-    cond = F.col(LABEL).isNotNull()
-    for c in FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    return prepared.where(cond).select(KEY, *FEATURES, LABEL)
+def model_rows_of(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return prepared.dropna(subset=[LABEL, *FEATURES]).select(KEY, *FEATURES, LABEL, *keep)
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +208,83 @@ def compare_models(spark: SparkSession, data_dir: str, forest: M.ForestParams =
     ev.confusion_matrix(test, ["model"]).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     return result
 
+
+
+def _as_scored(predictions: DataFrame, *group: str) -> DataFrame:
+    return predictions.select(*group, F.col(LABEL).alias("label"), F.col("probability").alias("score"), "prediction")
+
+
+def choose_trained_model(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams()) -> DataFrame:
+    """Selection job: the better of the two trained models by test precision, F1 and ROC-AUC.
+
+    Also writes the test predictions, from which every figure comes, and each
+    model's classification report. On a tie the logistic regression is named.
+    """
+    out_dir = new_run_dir(spark, "choose_trained_model")
+    predictions, _ = held_out_predictions(split_rows(spark, data_dir).cache(), forest)
+    predictions.where("split = 'test'").write.parquet(f"{out_dir}/predictions")
+    test = _as_scored(spark.read.parquet(f"{out_dir}/predictions"), "Model")
+    ev.classification_report(test, ["Model"]).write.parquet(f"{out_dir}/classification_report")
+    figures = ev.precision_recall_f1(test, ["Model"]).join(ev.roc_auc(test, ["Model"]), "Model")
+    long = figures.select("Model", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("precision", "f1", "roc_auc")
+    ])).alias("_m")).select("Model", "_m.*")
+    of = lambda name: F.max(F.when(F.col("Model") == name, F.col("value")))
+    both = long.groupBy("metric").agg(of(LOGISTIC).alias("logistic_regression"), of(FOREST).alias("random_forest"))
+    a, b = F.col("logistic_regression"), F.col("random_forest")
+    best = F.when(b.isNotNull() & (a.isNull() | (b > a)), FOREST).when(a.isNotNull(), LOGISTIC)
+    return both.select("metric", best.alias("best_model"), a, b)
+
+
+def score_open_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction job: continuation of the students whose outcome is still open.
+
+    The logistic regression is fitted on all rows with a known outcome. Writes
+    the predictions, and apart from them the open rows that miss a feature.
+    """
+    out_dir = new_run_dir(spark, "score_open_intakes")
+    prepared = prepared_table(spark, data_dir)
+    fit = M.fit_logistic(model_rows_of(prepared), FEATURES, LABEL)
+    still_open = prepared.where(F.col(LABEL).isNull())
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in FEATURES]))
+    still_open.select(KEY, *LINEAGE_COLUMNS, missing.alias("missing_features")).where(
+        F.size("missing_features") > 0
+    ).write.parquet(f"{out_dir}/not_scored")
+    _scored(fit, still_open.dropna(subset=FEATURES)).select(KEY, *LINEAGE_COLUMNS, "probability", "prediction").write.parquet(
+        f"{out_dir}/predictions"
+    )
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
+def unseen_cohort_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation job: each cohort predicted by a logistic regression fitted on all the others.
+
+    Figures are null where the fitted rows lack a class.
+    """
+    rows = model_rows_of(prepared_table(spark, data_dir), (COHORT,)).where(F.col(COHORT).isNotNull()).cache()
+    # One row for each cohort, of which there are a few.
+    sizes = rows.groupBy(COHORT).agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("positives")).collect()
+    total, positives = sum(r["rows"] for r in sizes), sum(r["positives"] for r in sizes)
+    counts = spark.createDataFrame(
+        [(r[COHORT], total - r["rows"], r["rows"]) for r in sizes], f"{COHORT} string, fitted_rows bigint, tested_rows bigint"
+    )
+    both_classes = [r[COHORT] for r in sizes if 0 < positives - r["positives"] < total - r["rows"]]
+
+    def predict(cohort: str) -> DataFrame:
+        fit = M.fit_logistic(rows.where(F.col(COHORT) != cohort), FEATURES, LABEL)
+        return _as_scored(_scored(fit, rows.where(F.col(COHORT) == cohort)), COHORT)
+
+    figures = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    if not both_classes:
+        return counts.select("*", *[F.lit(None).cast("double").alias(c) for c in figures])
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        predicted = list(pool.map(predict, both_classes))
+    path = new_run_dir(spark, "test_on_unseen_cohort")
+    for part in predicted:
+        part.write.mode("append").parquet(path)
+    rows.unpersist()
+    tested = spark.read.parquet(path)
+    measured = ev.accuracy_table(tested, [COHORT]).join(ev.precision_recall_f1(tested, [COHORT]), COHORT).join(
+        ev.roc_auc(tested, [COHORT]).drop("rows"), COHORT
+    )
+    return counts.join(measured, COHORT, "left").select(COHORT, "fitted_rows", "tested_rows", *figures)

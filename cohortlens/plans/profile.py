@@ -184,6 +184,16 @@ def ks_drift_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_rows(spark, data_dir, drift.drift_verdict(nums))
 
 
+def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift test of each cohort's intake month against the month before, to catch seasonal shifts.
+
+    Days since the first intake are left out: they differ between months by definition.
+    """
+    columns = [c for c in DRIFT_COLUMNS if c != "Days_Since_First_Intake"]
+    nums = drift.month_numerators(_prepared(spark, data_dir), COHORT, "Intake_Year", "Intake_Month", columns)
+    return drift.drift_verdict(nums)
+
+
 def approx_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS distance evaluated on a quantile grid of the whole table."""
     cohorts = cohort_names(spark, data_dir)
