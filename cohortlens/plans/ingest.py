@@ -15,7 +15,8 @@ from cohortlens.functions.codes import nan_to_null
 from cohortlens.operators.joins import join_lookup
 from cohortlens.schema import SHEET_COLUMNS
 from cohortlens.session import new_run_dir
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, table_path
+from cohortlens.sources.workbooks import read_first_sheets
 
 # Bound on the cohorts table, which never grows with the data.
 COHORT_LIMIT = 1000
@@ -60,6 +61,20 @@ def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_rows(spark, data_dir)
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-sheet rows of every delivered .xlsx workbook, tagged with its cohort, from the files' bytes.
+
+    Workbooks are read once and written as two folders: ``readable=true`` with
+    the rows, ``readable=false`` with the workbooks that can't be read and why.
+    """
+    workbooks = spark.read.parquet(table_path(data_dir, "intake_workbooks")).select("file_id", "path", "cohort", "content")
+    read = read_first_sheets(workbooks).withColumn("readable", F.col("error").isNull())
+    path = new_run_dir(spark, "ingest_workbooks")
+    read.write.partitionBy("readable").parquet(path)
+    rows = spark.read.schema(read.schema).parquet(path).where("readable")
+    return manifest_with_order(rows, read_table(spark, data_dir, "cohorts")).select(*INGESTED_COLUMNS)
+
+
 def tag_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort label and stacking order of the workbook each sheet row came from."""
     tagged = tag_rows(
