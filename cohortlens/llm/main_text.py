@@ -25,7 +25,8 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+# A whole attribute, so that no search starts inside a value. An unclosed quote runs to the end of the tag.
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\S*))?""")
 _WORD = re.compile(r"[a-z]+")
 
 # Elements whose content is never text of the page.
@@ -85,7 +86,7 @@ def _open(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
                 words.update(_WORD.findall(value))
             elif name == "style":
                 hidden = hidden or "display:none" in value.replace(" ", "")
-            else:
+            elif name in ("hidden", "aria-hidden"):
                 hidden = hidden or value in ("", "hidden", "true")
     whole = tag in ("article", "main")
     if apart:
@@ -111,10 +112,13 @@ class _Block:
         self.depth, self.region, self.parent = element.depth, element.region, parent
 
 
-def _cost(text: str, linked: int, element: _Element, tag: str) -> float:
-    """Classifier score of one block: above zero for content, below for boilerplate."""
+def _cost(text: str, linked: int, region: float, tag: str) -> float:
+    """Classifier score of one block: above zero for content, below for boilerplate.
+
+    ``region`` is the mean region score of the block's characters.
+    """
     words = text.count(" ") + 1
-    score = 0.5 + element.score + min(words, 40) * 0.05 - 4.0 * linked / max(1, len(text)) * (element.score < 4)
+    score = 0.5 + region + min(words, 40) * 0.05 - 4.0 * linked / max(1, len(text)) * (region < 4)
     if text[-1] in ".!?:;\"'”»…。！？":
         score += 0.5
     elif words < 4 and tag not in _HEADINGS:
@@ -129,9 +133,9 @@ def blocks_of(page: str) -> list[_Block]:
     blocks: list[_Block] = []
     stack = [_Element("", 0.0, False, 0, 0, 0)]
     parts: list[str] = []
+    held: dict[_Element, int] = {}  # characters of the block directly in each element
     linked = number = 0
     links = 0
-    holder = stack[0]
 
     def flush() -> None:
         nonlocal linked
@@ -140,18 +144,20 @@ def blocks_of(page: str) -> list[_Block]:
             if text:
                 at = next((e for e in reversed(stack) if e.tag not in _INLINE), stack[0])
                 outer = stack[max(0, at.depth - 1)].number
-                blocks.append(_Block(text, _cost(text, linked, holder, at.tag), holder, outer))
+                region = sum(e.score * n for e, n in held.items()) / sum(held.values())
+                blocks.append(_Block(text, _cost(text, linked, region, at.tag), max(held, key=held.get), outer))
             parts.clear()
+            held.clear()
         linked = 0
 
     def take(text: str) -> None:
-        nonlocal linked, holder
+        nonlocal linked
         if "&" in text:
             text = html.unescape(text)
-        if links:
-            linked += len(text.strip())
-        if not parts or stack[-1].score < holder.score:
-            holder = stack[-1]
+        if size := len(text.strip()):
+            held[stack[-1]] = held.get(stack[-1], 0) + size
+            if links:
+                linked += size
         parts.append(text)
 
     def close(at: int) -> None:

@@ -53,6 +53,19 @@ def test_main_text_keeps_the_article_and_drops_the_rest(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in found) and len(found) == 5
 
 
+def test_links_and_other_attributes_do_not_hide_a_paragraph():
+    page = (
+        "<body data-overflow='hidden'><nav><a href=/>Home</a></nav><div class='overflow-hidden'>"
+        "<p>Critics in many towns liked it, as they did <a href='/wiki/Hidden_Figures' title='Hidden Figures'>one before</a>, for its tone."
+        "<p>Readers who want to know more can go to the <a class=related href=x>second part</a> of this long report.</div>"
+        "<div><span class=ad>Buy now</span></div><p hidden>These words are never shown to any reader of the page.</p>"
+    )
+    assert main_text.main_text(page) == (
+        "Critics in many towns liked it, as they did one before, for its tone. "
+        "Readers who want to know more can go to the second part of this long report."
+    )
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     generator = random.Random(3)
     for _ in range(60):
