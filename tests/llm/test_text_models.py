@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from cohortlens.llm import language_id, quality, toxicity
+from cohortlens.llm.hashed import sampled
 
 WORDS = {
     "en": "the house and with of tree river when they water there through", "de": "das haus und mit von baum fluss wenn sie wasser dort durch",
@@ -74,3 +77,27 @@ def test_abuse_scores_high_and_quotation_low(spark):
     assert all((score >= 0.5) == (i >= 120) for i, score in scores.items())
     assert model.score("the house you grumblehad they") >= 0.5 > model.score("the house and the head they")
     assert model.score('they wrote "you grumblehead" and went') < 0.5 and model.score(None) < 0.5
+
+
+def rows_dealt_by(plan, column):
+    """Most rows that any shuffle by ``column`` alone has written, in a plan that has run."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_dealt_by(plan.executedPlan(), column)
+    if name.endswith("QueryStageExec"):
+        return rows_dealt_by(plan.plan(), column)
+    below = [rows_dealt_by(plan.children().apply(i), column) for i in range(plan.children().size())]
+    if name == "ShuffleExchangeExec" and plan.outputPartitioning().toString().startswith(f"hashpartitioning({column}#"):
+        if plan.outputPartitioning().expressions().size() == 1:
+            below.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    return max(below, default=0)
+
+
+def test_large_samples_do_not_gather_all_rows_of_a_value(spark):
+    rows = spark.range(400_000).select("id", (F.col("id") % 100 == 0).cast("int").alias("label"))
+    found = sampled(rows, "label", "id", 1500)
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    wanted = rows.withColumn("rank", F.row_number().over(order)).where("rank <= 1500").drop("rank")
+    assert found.columns == ["id", "label"]
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert 3000 <= rows_dealt_by(found._jdf.queryExecution().executedPlan(), "label") < 110_000
