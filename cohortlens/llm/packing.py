@@ -3,8 +3,8 @@
 A document's ids are cut into pieces whose lengths are powers of two: as many of
 the longest length as fit, then the binary digits of the rest. Each piece is a
 sequence of its own, so no sequence crosses documents and none needs padding.
-Batches are formed from pieces of equal length; ``write_length_buckets`` stores
-them that way.
+Batches are formed from pieces of equal length, so pieces are returned grouped by
+length; ``write_length_buckets`` also stores each length in a folder of its own.
 """
 
 from __future__ import annotations
@@ -42,7 +42,10 @@ def pack_documents(
     tokens, and ``end_id`` is added; a null or empty text has that id alone.
     ``ids_crc32`` is of the piece's ids as little-endian unsigned 32-bit numbers.
     Each piece is one whole sequence. Every row of ``docs`` is packed, also with
-    repeated or null ids. Other columns are left out. Nothing is shuffled.
+    repeated or null ids. Other columns are left out.
+
+    Pieces are gathered by length: each partition holds one length or a few, one
+    after another. Adaptive execution splits a length too large for one task.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -84,7 +87,8 @@ def pack_documents(
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.list_(pa.int32()))] * with_ids, schema=arrow)
                 at = end
 
-    return source.mapInArrow(pack, schema).withColumn("sequence_id", F.monotonically_increasing_id())
+    pieces = source.mapInArrow(pack, schema).withColumn("sequence_id", F.monotonically_increasing_id())
+    return pieces.hint("rebalance", F.col("length")).sortWithinPartitions("length")
 
 
 def write_length_buckets(pieces: DataFrame, path: str) -> None:

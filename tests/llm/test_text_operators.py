@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, main_text, packing, simhash
 from cohortlens.llm.components import connected_components
@@ -187,6 +189,15 @@ def test_pieces_are_powers_of_two_and_restore_the_ids(docs, tmp_path):
     assert docs.sparkSession.read.parquet(str(tmp_path / "buckets")).count() == len(rows)
 
 
+def test_pieces_of_equal_length_come_together(spark):
+    texts = spark.range(0, 600, 1, 6).select(F.col("id").alias("doc_id"), F.expr("repeat('one more word ', int(id % 37))").alias("text"))
+    pieces = packing.pack_documents(texts, byte_bpe.read_ranks(), longest=64)
+    found = pieces.select("length", F.spark_partition_id().alias("part")).collect()
+    runs = [key for key, _ in itertools.groupby((r["part"], r["length"]) for r in found)]
+    lengths = [length for _, length in runs]
+    assert sorted(lengths) == [1, 2, 4, 8, 16, 32, 64]
+
+
 def test_vector_links_equal_all_pairs_in_double(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     generator = np.random.default_rng(2)
