@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +43,14 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document cut into sequences of a power of two of at most 2048 tokens."""
+    """Every document cut into sequences of a power of two of at most 2048 tokens, with checksums of the packed ids."""
+    @F.pandas_udf("bigint")
+    def crc32(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda piece: zlib.crc32(piece.astype("<u4")))
+
     docs = _table(spark, data_dir, "documents")
-    pieces = packing.pack_documents(docs, byte_bpe.read_ranks(), end_id=1, longest=2048, with_ids=False)
-    return pieces.withColumn("offset", F.lit(0).cast("bigint"))
+    pieces = packing.pack_documents(docs, byte_bpe.read_ranks(), end_id=1, longest=2048)
+    return pieces.withColumn("ids_crc32", crc32("ids")).drop("ids").withColumn("offset", F.lit(0).cast("bigint"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, rank_file: bytes, end_id: int = 1, longest: int = 2048, with_ids: bool = True,
+    docs: DataFrame, rank_file: bytes, end_id: int = 1, longest: int = 2048,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``ids``.
@@ -52,7 +52,7 @@ def pack_documents(
     source = docs.select(id_col, text_col)
     schema = _parse_datatype_string(
         f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, start bigint, length bigint, ids_crc32 bigint, "
-        "doc_tokens bigint" + ", ids array<int>" * with_ids
+        "doc_tokens bigint, ids array<int>"
     )
     arrow = to_arrow_schema(schema)
 
@@ -80,11 +80,10 @@ def pack_documents(
                         lengths.append(length)
                         sums.append(zlib.crc32(piece))
                         totals.append(len(tokens))
-                        if with_ids:
-                            ids.append(piece.astype(np.int32))
+                        ids.append(piece.astype(np.int32))
                         start += length
                 columns = [doc_ids.take(pa.array(which)), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))]
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.list_(pa.int32()))] * with_ids, schema=arrow)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32()))], schema=arrow)
                 at = end
 
     pieces = source.mapInArrow(pack, schema).withColumn("sequence_id", F.monotonically_increasing_id())

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, line_dedup, main_text, packing, simhash
+from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, jobs, line_dedup, main_text, packing, simhash
 from cohortlens.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, id string, _lost string"
@@ -198,6 +199,15 @@ def test_pieces_of_equal_length_come_together(spark):
     assert sorted(lengths) == [1, 2, 4, 8, 16, 32, 64]
 
 
+def test_checksums_are_of_the_packed_ids(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pack = packing.pack_documents
+    monkeypatch.setattr(packing, "pack_documents", lambda *a, **b: pack(*a, **b).withColumn("ids", F.transform("ids", lambda i: i + 1)))
+    found = {(r["doc_id"], r["start"]): r["ids_crc32"] for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    pieces = pack(docs, byte_bpe.read_ranks()).collect()
+    assert found == {(r["doc_id"], r["start"]): zlib.crc32((np.array(r["ids"]) + 1).astype("<u4")) for r in pieces}
+
+
 def test_vector_links_equal_all_pairs_in_double(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     generator = np.random.default_rng(2)
