@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, main_text, packing, quality, simhash, toxicity
+from cohortlens.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, main_text, packing, quality, simhash, source_divergence, spelling_variants, token_counts, toxicity
 from cohortlens.sources.tables import table_path
 
 
@@ -63,6 +63,21 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every document in bytes and in tokens, and whether it has more than 1024."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.read_vocabulary(), limit=1024)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which terms from their language."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"), min_docs=3, top=200)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of seven letters or more with the more frequent spelling that each one is a variant of."""
+    return spelling_variants.spelling_variants(_table(spark, data_dir, "documents"), least_letters=7, least_count=2)
+
+
 def _remainder(divisor: int) -> Column:
     """Which of ``divisor`` folds a document is in, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
