@@ -28,8 +28,8 @@ from cohortlens.session import reliable_checkpoint
 DROPPED_LETTER_RATE = 31
 #: A form has at least so many times the occurrences of its variant.
 FORM_TIMES = 10
-#: Words wanted in a cell; a cell with more is cut in parts that are searched one by one.
-CELL_WORDS = 1 << 14
+#: Words of all lengths wanted in a leaf of the coarse tree. A leaf with more of one length is cut in parts.
+CELL_WORDS = 1 << 16
 _SAMPLE = 1 << 16
 _LEAF_WORDS = 24
 _WORDS_HELD = 1 << 20
@@ -226,31 +226,39 @@ def near_words(counted: DataFrame) -> DataFrame:
     ``form`` is the most frequent of them, on a tie the first in code-point order.
     """
     total = counted.count()
-    sample = [row[0].encode("latin-1") for row in counted.select("word").orderBy(F.xxhash64("word")).limit(_SAMPLE).collect()]
+    chosen = counted.where(F.pmod(F.xxhash64("word"), F.lit(max(1, total // _SAMPLE))) == 0).select("word").collect()
+    sample = [row[0].encode("latin-1") for row in chosen]
     cells = max(1, total // CELL_WORDS)
-    planes = LetterTree(letter_bits(sample), max(_LEAF_WORDS, len(sample) // cells) if cells > 1 else _SAMPLE, tight=False)
+    planes = LetterTree(letter_bits(sample), max(_LEAF_WORDS, len(sample) // cells) if cells > 1 else total + 1, tight=False)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], searches: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = [word.encode("latin-1") for word in batch.column(0).to_pylist()]
             if not coded:
                 continue
             points, lengths = letter_bits(coded), np.fromiter(map(len, coded), np.int32, len(coded))
-            for asks, distance, longer in ((False, 0, 0), (True, 2, 0), (True, 1, 1), (True, 1, -1)):
+            for asks, distance, longer in ((False, 0, 0), (True, 2, 0), (True, 1, 1), (True, 1, -1))[: 4 if searches else 1]:
                 word, leaf = planes.in_reach(points, distance)
                 yield pa.RecordBatch.from_arrays([
                     pa.array((lengths[word] + longer).astype(np.int32)), pa.array(leaf.astype(np.int32)),
                     pa.array(np.full(len(word), asks)), *(column.take(pa.array(word)) for column in batch.columns),
                 ], ["size", "leaf", "asks", "word", "n"])
 
-    dealt = counted.select("word", "n").mapInArrow(deal, "size int, leaf int, asks boolean, word string, n bigint")
-    crowded = dealt.where("not asks").groupBy("size", "leaf").agg(F.count(F.lit(1)).alias("held"))
-    crowded = crowded.where(F.col("held") > 2 * CELL_WORDS).select("size", "leaf", F.ceil(F.col("held") / CELL_WORDS).cast("int").alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    chosen = F.when(F.col("asks"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("word"), parts).cast("int")))
+    schema = "size int, leaf int, asks boolean, word string, n bigint"
+    held = counted.select("word", "n").mapInArrow(lambda batches: deal(batches, False), schema).groupBy("size", "leaf").count()
+    # At most one row for every ``CELL_WORDS`` distinct words.
+    crowded = {(size, leaf): -(-n // CELL_WORDS) for size, leaf, n in held.where(F.col("count") > CELL_WORDS).collect()}
+    dealt = counted.select("word", "n").mapInArrow(lambda batches: deal(batches, True), schema)
+    part = F.lit(0)
+    if crowded:
+        parts = F.coalesce(F.try_element_at(
+            F.create_map(*[F.lit(x) for (size, leaf), n in crowded.items() for x in (f"{size} {leaf}", n)]),
+            F.concat_ws(" ", "size", "leaf")), F.lit(1))
+        part = F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), parts - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("word"), parts).cast("int"))))
     cell = ["size", "leaf", "part"]
     searched = (
-        dealt.join(crowded, ["size", "leaf"], "left").select("size", "leaf", F.explode(chosen).alias("part"), "asks", "word", "n")
+        dealt.select("size", "leaf", part.alias("part"), "asks", "word", "n")
         .repartition(*cell).sortWithinPartitions(*cell, "asks")
         .mapInArrow(_answers, "word string, n_near bigint, form string, form_n bigint")
     )
