@@ -92,10 +92,10 @@ def test_shares_are_exact_for_counts_beyond_64_bits(spark):
     n, total = 3 * 10**12, 10**13
     share = source_divergence._share(F.lit(n), F.lit(total), F.lit(1))
     assert spark.range(1).select(share).first()[0] == 1 + 10**9 * (n + 1) // (total + 1)
-    terms = spark.createDataFrame([("l", [("a", n), ("b", 5)])], "lang string, sources array<struct<source string, n bigint>>")
+    terms = spark.createDataFrame([("l", [(0, n), (1, 5)])], "lang string, sources array<struct<place int, n bigint>>")
     p, q = 1 + 10**9 * (n + 1) // (total + 1), 1 + 10**9 * 6 // 7
-    sums = {(r[1], r[2]): r[3] for r in source_divergence._pair_sums(terms, {"l": {"a": total + 1, "b": 7}}).collect()}
-    assert sums == {("a", "b"): (p - q) ** 2 // q, ("b", "a"): (p - q) ** 2 // p}
+    sums = {(r[1], r[2]): r[3] for r in source_divergence._pair_sums(terms, {"l": [total + 1, 7]}).collect()}
+    assert sums == {(0, 0): 0, (1, 1): 0, (0, 1): (p - q) ** 2 // q, (1, 0): (p - q) ** 2 // p}
 
 
 # Spelling variants
