@@ -129,9 +129,9 @@ def cross_validate(folds: DataFrame, forest: M.ForestParams = M.ForestParams())
     return folds.sparkSession.createDataFrame(results, "Model string, fold int, accuracy double")
 
 
-def cross_validate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_accuracy(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams()) -> DataFrame:
     """Five-fold accuracy of both models on the training rows, same folds for both."""
-    return cross_validate(training_folds(split_rows(spark, data_dir)))
+    return cross_validate(training_folds(split_rows(spark, data_dir)), forest)
 
 
 def held_out_predictions(split: DataFrame, forest: M.ForestParams = M.ForestParams()) -> tuple[DataFrame, dict]:
@@ -147,9 +147,9 @@ def held_out_predictions(split: DataFrame, forest: M.ForestParams = M.ForestPara
     return scored[0].unionByName(scored[1]), fits
 
 
-def predict_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_held_out(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams()) -> DataFrame:
     """Class-1 probability and predicted class of both models for validation and test rows."""
-    preds, _ = held_out_predictions(split_rows(spark, data_dir).cache())
+    preds, _ = held_out_predictions(split_rows(spark, data_dir).cache(), forest)
     return preds
 
 
@@ -160,10 +160,10 @@ def importance_table(spark: SparkSession, fit: M.ForestFit) -> DataFrame:
     return df.withColumn("Rank", F.row_number().over(rank).cast("int"))
 
 
-def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance_report(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams()) -> DataFrame:
     """Impurity importance of the 17 features in the forest fitted on the training rows."""
     train = split_rows(spark, data_dir).where(F.col("split") == "train")
-    table = importance_table(spark, M.fit_forest(train, FEATURES, LABEL)).cache()
+    table = importance_table(spark, M.fit_forest(train, FEATURES, LABEL, forest)).cache()
     table.orderBy("Rank").coalesce(1).write.mode("overwrite").csv(
         new_run_dir(spark, "feature_importance"), header=True
     )

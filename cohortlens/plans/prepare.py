@@ -112,8 +112,6 @@ def prepare(tagged: DataFrame, code_dictionary: DataFrame | None = None) -> Data
     """
     base = tagged.withColumn("Dataset_Type", F.col("cohort"))
     dictionary = code_dictionary if code_dictionary is not None else fit_category_codes(base)
-    # The dictionary is materialised, so its counted size is a proven bound for broadcasting.
-    entries = dictionary.count()
     dated = parse_dates(base)
     # The first intake date is the least of the per-workbook minima, taken in
     # the same pass that counts rows per workbook for the pseudonyms.

@@ -55,7 +55,7 @@ def _code_lines(prepared: DataFrame) -> DataFrame:
     text = {
         "gpa": F.format_string("%s %d: mean %s, min %s, max %s, count %d", "column", "code", _num("mean"), _num("min"), _num("max"), "count"),
         "rate": F.format_string("%s %d: %d of %d continued (%s%%)", "column", "code", "continued", "total",
-                                _num(F.try_divide(F.col("continued") * 100.0, F.col("total")))),
+                                _num(F.try_divide(F.col("continued"), F.col("total")) * 100)),
     }
     sections = F.filter(F.array(*[
         F.when(F.col("column") == column, F.struct(F.lit(n).alias("section_no"), F.lit(title).alias("section"), text[kind].alias("line")))
@@ -74,12 +74,14 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepared = prepared_table(spark, data_dir)
     missing = sum((F.col(c).isNull().cast("long") for c in PREPARED_COLUMNS), F.lit(0).cast("long"))
+    # Divided before it is scaled, so that 23 of 160 prints as 14.37.
+    rate = F.try_divide(F.col("continued"), F.col("labelled")) * 100
     # Pseudonyms are unique, so no two rows are alike in all columns.
     cohort = reliable_checkpoint(prepared.groupBy(COHORT).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(missing).alias("missing"), F.avg("Result").alias("gpa"),
         F.avg("Budget_Midpoint").alias("budget"), F.avg("Budget_Academic_Score").alias("score"),
-        F.count(LABEL).alias("labelled"), (F.avg(LABEL) * 100).alias("rate"),
-    ))
+        F.count(LABEL).alias("labelled"), F.coalesce(F.sum(LABEL), F.lit(0)).alias("continued"),
+    ).withColumn("rate", rate))
     one = F.lit("")
     parts = [
         _lines(cohort, False, 1, "Basic information", one, F.format_string(
@@ -95,7 +97,7 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines(cohort, True, 9, "Continuation rate", one, F.format_string(
             "continuation rate %s%% of %d labelled rows", _num("rate"), "labelled")),
     ]
-    total = cohort.agg(F.sum("labelled").alias("labelled"), F.try_divide(F.sum(F.col("rate") * F.col("labelled")), F.sum("labelled")).alias("rate"))
+    total = cohort.agg(F.sum("labelled").alias("labelled"), F.sum("continued").alias("continued")).withColumn("rate", rate)
     parts.append(_lines(total.withColumn(COHORT, F.lit("All")), True, 9, "Continuation rate", one, F.format_string(
         "continuation rate %s%% of %d labelled rows", _num("rate"), F.coalesce("labelled", F.lit(0)))))
     lines = reduce(DataFrame.unionByName, parts)

@@ -75,7 +75,7 @@ def job_state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     root = spark.conf.get(STATE_DIR_CONF, None)
     if not root:
         return new_run_dir(spark, job)
-    return f"{root.rstrip('/')}/{job}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"
+    return f"{root.rstrip('/')}/{job_name(job, data_dir)}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -85,5 +85,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     checkpoint folder. A run never touches folders of earlier runs.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_root(spark).rstrip("/") + "/cohortlens-output"
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+    return f"{root.rstrip('/')}/{job}/run-{stamp}.{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run_dir(spark: SparkSession, job: str, part: str = "") -> str | None:
+    """The output folder of the newest run of ``job`` that finished writing it, or None; ``part`` is a folder within.
+
+    It replaces those of earlier runs for every reader; they are never deleted
+    here, so a reader that has one open can finish.
+    """
+    root = new_run_dir(spark, job).rsplit("/", 1)[0]
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted((s.getPath().toString() for s in fs.listStatus(path_of(root))), reverse=True) if fs.exists(path_of(root)) else []
+    written = (f"{run}/{part}".rstrip("/") for run in runs)
+    return next((folder for folder in written if fs.exists(path_of(f"{folder}/_SUCCESS"))), None)
+
+
+def job_name(job: str, data_dir: str) -> str:
+    """``job`` over one data folder, so that runs over others don't take its place."""
+    return f"{job}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"

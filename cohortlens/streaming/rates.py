@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import yes_no_code
 from cohortlens.operators.evaluation import valid_scores
+from cohortlens.operators.joins import join_lookup
 from cohortlens.session import job_state_dir
 from cohortlens.sources.tables import read_stream, read_table
 from cohortlens.streaming.runner import run_available
@@ -25,15 +26,24 @@ def _snapshot_writer(path: str):
     return write
 
 
-def running_continuation(rows_stream: DataFrame, files: DataFrame) -> DataFrame:
-    """Streaming counts of labelled and continued rows per cohort (rows of unknown files dropped)."""
-    tagged = rows_stream.join(files.select("file_id", F.col("cohort").alias("Dataset_Type")), "file_id")
+def running_continuation(rows_stream: DataFrame) -> DataFrame:
+    """Streaming counts of labelled and continued rows per workbook.
+
+    The manifest may name a workbook only after its rows have arrived, so rows are
+    counted whatever it says; ``by_cohort`` looks cohorts up when counts are read.
+    """
     y = yes_no_code("Continuation")
-    return tagged.groupBy("Dataset_Type").agg(
+    return rows_stream.groupBy("file_id").agg(
         F.count(y).alias("labelled"), F.coalesce(F.sum(y), F.lit(0)).cast("long").alias("continued")
     )
 
 
+def by_cohort(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """Counts per cohort of the workbooks that the manifest names by now."""
+    tagged = join_lookup(counts, files.select("file_id", F.col("cohort").alias("Dataset_Type")), "file_id")
+    return tagged.groupBy("Dataset_Type").agg(F.sum("labelled").alias("labelled"), F.sum("continued").alias("continued"))
+
+
 def with_total(counts: DataFrame, total_label: str = "All") -> DataFrame:
     total = counts.agg(
         F.lit(total_label).alias("Dataset_Type"),
@@ -48,9 +58,9 @@ def with_total(counts: DataFrame, total_label: str = "All") -> DataFrame:
 def continuation_rate_stream(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Run (or resume) the running continuation rate over ``data_dir`` and return the current table."""
     snapshot = f"{state_dir.rstrip('/')}/snapshot"
-    counts = running_continuation(read_stream(spark, data_dir, "intake_rows"), read_table(spark, data_dir, "intake_files"))
+    counts = running_continuation(read_stream(spark, data_dir, "intake_rows"))
     run_available(counts, state_dir, _snapshot_writer(snapshot), output_mode="complete")
-    return with_total(spark.read.parquet(snapshot))
+    return with_total(by_cohort(spark.read.parquet(snapshot), read_table(spark, data_dir, "intake_files")))
 
 
 def streaming_continuation_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import parse_day_first
 from cohortlens.operators import drift, evaluation
-from cohortlens.plans import profile
+from cohortlens.plans import profile, report
 from cohortlens.session import STATE_DIR_CONF
 from cohortlens.sources import csv_io
-from cohortlens.streaming import deliveries
+from cohortlens.streaming import deliveries, rates
 
 
 def folder_of_tables(spark, data_root, path):
@@ -73,3 +73,30 @@ def test_line_breaks_survive_the_csv_round_trip(spark, tmp_path):
     csv_io.write_cohort_folders(df, str(tmp_path / "out"))
     back = csv_io.read_cleaned_csv(spark, csv_io.cohort_folders(spark, str(tmp_path / "out"))).collect()
     assert [r["Budget"] for r in back] == ["10-15K\nor so"]
+
+
+def counted(rates_by_cohort):
+    return {r["Dataset_Type"]: r["labelled"] for r in rates_by_cohort.collect()}
+
+
+def test_rows_that_arrive_before_their_manifest_are_counted(spark, data_root, tmp_path):
+    folder = folder_of_tables(spark, data_root, tmp_path / "late")
+    files = spark.read.parquet(f"{folder}/intake_files.parquet").orderBy("file_id").collect()
+    schema = spark.read.parquet(f"{folder}/intake_files.parquet").schema
+    late = tmp_path / "late2"
+    for name in ("cohorts", "intake_rows"):
+        shutil.copytree(f"{folder}/{name}.parquet", late / f"{name}.parquet")
+    manifest = str(late / "intake_files.parquet")
+    spark.createDataFrame(files[::2], schema).write.parquet(manifest)
+    before = rates.continuation_rate_stream(spark, str(late), str(tmp_path / "state"))
+    assert counted(before) == counted(profile.continuation_rate_overall(spark, str(late)))
+    spark.createDataFrame(files[1::2], schema).write.mode("append").parquet(manifest)
+    after = rates.continuation_rate_stream(spark, str(late), str(tmp_path / "state"))
+    assert counted(after) == counted(profile.continuation_rate_overall(spark, str(late)))
+
+
+def test_report_rates_are_divided_before_they_are_scaled(spark):
+    row = {"Dataset_Type": "Stable", "Country": None, "Budget_Level": 1, "Academic_Level": None, "Result": 3.0}
+    prepared = spark.range(160).select(*[F.lit(v).alias(c) for c, v in row.items()], (F.col("id") < 23).cast("int").alias("Continuation"))
+    lines = [r["line"] for r in report._code_lines(prepared).collect()]
+    assert "Budget_Level 1: 23 of 160 continued (14.37%)" in lines
