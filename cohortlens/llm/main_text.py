@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.arrow import map_rows
 
+# Comments, declarations, and tags whose quoted values hold no ">". Nothing here looks past the next ">" in vain.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
-    re.S,
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\">]*\"|'[^'>]*')*+)>", re.S
 )
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_TAG_STOP = re.compile(r">|=\s*([\"'])")
 # A whole attribute, so that no search starts inside a value. An unclosed quote runs to the end of the tag.
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\S*))?""")
 _WORD = re.compile(r"[a-z]+")
@@ -44,12 +45,13 @@ _CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
     "th": ("td", "th"), "body": ("head",),
 }
-_ENDS_PARAGRAPH = frozenset(
+_CLOSES |= dict.fromkeys(
     "p h1 h2 h3 h4 h5 h6 div ul ol dl table pre blockquote article section nav aside header footer main form "
-    "figure address hr fieldset details".split()
+    "figure address fieldset details".split(), ("p",)
 )
 
-# Words in class, id and role that mark a region, with the region's score.
+# Words of names in class, id and role that mark a region. A name counts only if it has no other words than
+# these and those of layout, so "related-posts" marks a region and "related-work" does not.
 _APART = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices alert comment comments disqus reply replies respond related recommended share sharing social "
@@ -60,56 +62,98 @@ _FRAME = frozenset(
     "masthead topbar complementary contentinfo search toc".split()
 )
 _TEXT = frozenset("article content post entry story main body text maincontent articlebody postbody".split())
-_FRAME_TAGS = frozenset("nav footer aside menu form dialog".split())
+_LAYOUT = frozenset(
+    "area bar block body bottom box card column container content feed form group header holder inner item items label left "
+    "links list main module outer page panel policy post posts region right row section site slot thread title top unit "
+    "wrap wrapper".split()
+)
+_COMMENTS = frozenset("comment comments disqus reply replies respond".split())
+_KNOWN = _APART | _FRAME | _TEXT | _LAYOUT
+_FRAME_TAGS = frozenset("nav footer aside menu dialog".split())
+_REGION_TAGS = _FRAME_TAGS | {"article", "main", "header", "form"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _APART_SCORE, _FRAME_SCORE, _ARTICLE_SCORE, _TEXT_SCORE = -8.0, -6.0, 5.0, 3.0
+#: A region marked by a form or an id alone is text after all if at least so many of its words, and half of them, are in long paragraphs.
+_OVERRULING_WORDS, _LONG_PARAGRAPH = 40, 20
+
+
+class _Region:
+    """A part of the page with one score. A hint holds until long paragraphs overrule it."""
+
+    __slots__ = ("own", "outer", "number", "hint", "words", "long_words")
+
+    def __init__(self, own: float, outer: _Region | None, number: int, hint: bool = False):
+        self.own, self.outer, self.number, self.hint = own, outer, number, hint
+        self.words = self.long_words = 0
+
+    def settle(self) -> None:
+        """Fix the score once all text is known; outer regions settle first."""
+        if self.hint and self.long_words >= max(_OVERRULING_WORDS, self.words / 2):
+            self.own = self.outer.own
 
 
 class _Element:
-    __slots__ = ("tag", "score", "apart", "depth", "region", "number")
+    """An open element: ``at`` is its place among them, ``block`` the nearest one that is not inline."""
 
-    def __init__(self, tag: str, score: float, apart: bool, depth: int, region: int, number: int):
-        self.tag, self.score, self.apart = tag, score, apart
-        self.depth, self.region, self.number = depth, region, number
+    __slots__ = ("tag", "region", "apart", "at", "block", "number", "outer")
 
+    def __init__(self, tag: str, region: _Region, apart: bool, parent: _Element | None, number: int):
+        self.tag, self.region, self.apart, self.number = tag, region, apart, number
+        self.at = parent.at + 1 if parent else 0
+        self.outer = parent.number if parent else 0
+        self.block = parent.block if parent and tag in _INLINE else self
 
-def _open(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    """The element's region score: its own signal, or else its parent's."""
-    score, apart, region = parent.score, parent.apart, parent.region
+
+def _marks(names: str) -> set[str]:
+    """Words of the names that are made of known words only."""
+    return {word for name in names.split() if (words := _WORD.findall(name)) and _KNOWN.issuperset(words) for word in words}
+
+
+def _region(parent: _Element, tag: str, attributes: str, number: int) -> tuple[_Region, bool]:
+    """The region that an element opens, or else its parent's, and whether all in it stays apart."""
+    region = parent.region
+    if parent.apart or not attributes and tag not in _REGION_TAGS:
+        return region, parent.apart
     words: set[str] = set()
+    ids: set[str] = set()
     hidden = False
     if attributes:
         for name, value in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'").lower()
-            if name in ("class", "id", "role"):
-                words.update(_WORD.findall(value))
+            if name in ("class", "role"):
+                words |= _marks(value)
+            elif name == "id" and tag not in _INLINE and tag not in _HEADINGS and tag != "p":
+                ids |= _marks(value)
             elif name == "style":
                 hidden = hidden or "display:none" in value.replace(" ", "")
             elif name in ("hidden", "aria-hidden"):
                 hidden = hidden or value in ("", "hidden", "true")
-    whole = tag in ("article", "main")
-    if apart:
-        pass
-    elif hidden or (words & _APART and tag not in ("body", "html")):
-        score, apart, region = _APART_SCORE, True, number
-    elif whole:
-        score, region = _ARTICLE_SCORE, number
-    elif tag in _FRAME_TAGS or (words & _FRAME and tag not in ("body", "html")):
-        score, region = _FRAME_SCORE, number
-    elif (tag == "header" or "header" in words) and score < _TEXT_SCORE:
-        score, region = _FRAME_SCORE, number
-    elif words & _TEXT and score >= 0 and tag not in ("body", "html"):
-        score, region = max(score, _TEXT_SCORE), number
-    return _Element(tag, score, apart, parent.depth + 1, region, number)
+    if tag in ("body", "html"):
+        words, ids = set(), set()
+    if hidden or words & _APART or ids & _COMMENTS:
+        return _Region(_APART_SCORE, region, number), True
+    if tag in ("article", "main"):
+        return _Region(_ARTICLE_SCORE, region, number), False
+    if tag in _FRAME_TAGS or words & _FRAME:
+        return _Region(_FRAME_SCORE, region, number), False
+    if (tag == "header" or "header" in words) and region.own < _TEXT_SCORE:
+        return _Region(_FRAME_SCORE, region, number), False
+    if tag == "form" or ids & (_APART | _FRAME):
+        return _Region(_FRAME_SCORE, region, number, hint=True), False
+    if (words | ids) & _TEXT and (region.own >= 0 or region.hint):
+        return _Region(max(region.own, _TEXT_SCORE), region, number), False
+    return region, False
 
 
 class _Block:
-    __slots__ = ("text", "cost", "depth", "region", "parent")
+    __slots__ = ("text", "cost", "depth", "region", "parent", "linked", "held", "tag")
 
-    def __init__(self, text: str, cost: float, element: _Element, parent: int):
-        self.text, self.cost = text, cost
-        self.depth, self.region, self.parent = element.depth, element.region, parent
+    def __init__(self, text: str, linked: int, held: dict[_Region, int], element: _Element):
+        self.text, self.linked, self.held, self.tag = text, linked, held, element.tag
+        self.depth, self.parent = element.at, element.outer
+        self.region = max(held, key=held.get).number
+        self.cost = 0.0
 
 
 def _cost(text: str, linked: int, region: float, tag: str) -> float:
@@ -128,24 +172,66 @@ def _cost(text: str, linked: int, region: float, tag: str) -> float:
     return score
 
 
+class _Tags:
+    """Tags of a page from left to right, in time that grows with its length whatever its quotes."""
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        self.unclosed: set[str] = set()
+
+    def next(self, position: int) -> tuple[int, int, str | None, str | None, str] | None:
+        """Start, end, slash, name and attributes of the next tag, if there is one; comments have no name."""
+        while True:
+            start = self.page.find("<", position)
+            if start < 0:
+                return None
+            if start > self.last and not self.page.startswith(("<!", "<?"), start):
+                return None
+            if found := _TAG.match(self.page, start):
+                return start, found.end(), found[1], found[2], found[3] or ""
+            if found := _TAG_NAME.match(self.page, start):
+                end = self._end(found.end())
+                return start, end, found[1], found[2], self.page[found.end() : end - 1]
+            position = start + 1
+
+    def _end(self, position: int) -> int:
+        """Where a tag ends whose values hold ">"; a quote that is never closed counts for nothing."""
+        first = self.page.find(">", position)
+        while stop := _TAG_STOP.search(self.page, position):
+            quote = stop[1]
+            if quote is None:
+                return stop.end()
+            close = -1 if quote in self.unclosed else self.page.find(quote, stop.end())
+            if close < 0:
+                self.unclosed.add(quote)
+                return max(first, self.page.find(">", stop.end())) + 1
+            position = close + 1
+        return first + 1
+
+
 def blocks_of(page: str) -> list[_Block]:
     """The page's text blocks in order, with references decoded and white space folded."""
     blocks: list[_Block] = []
-    stack = [_Element("", 0.0, False, 0, 0, 0)]
+    top = _Region(0.0, None, 0)
+    regions = [top]
+    stack = [_Element("", top, False, None, 0)]
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
     parts: list[str] = []
-    held: dict[_Element, int] = {}  # characters of the block directly in each element
+    held: dict[_Region, int] = {}  # characters of the block in each region
     linked = number = 0
-    links = 0
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                at = next((e for e in reversed(stack) if e.tag not in _INLINE), stack[0])
-                outer = stack[max(0, at.depth - 1)].number
-                region = sum(e.score * n for e, n in held.items()) / sum(held.values())
-                blocks.append(_Block(text, _cost(text, linked, region, at.tag), max(held, key=held.get), outer))
+                blocks.append(_Block(text, linked, dict(held), stack[-1].block))
+                words = text.count(" ") + 1
+                region = max(held, key=held.get)
+                region.words += words
+                if words >= _LONG_PARAGRAPH and linked < 0.3 * len(text):
+                    region.long_words += words
             parts.clear()
             held.clear()
         linked = 0
@@ -155,42 +241,47 @@ def blocks_of(page: str) -> list[_Block]:
         if "&" in text:
             text = html.unescape(text)
         if size := len(text.strip()):
-            held[stack[-1]] = held.get(stack[-1], 0) + size
-            if links:
+            region = stack[-1].region
+            held[region] = held.get(region, 0) + size
+            if opened["a"]:
                 linked += size
         parts.append(text)
 
     def close(at: int) -> None:
-        nonlocal links
-        if any(e.tag not in _INLINE for e in stack[at:]):
+        if stack[-1].block.at >= at:
             flush()
-        links -= sum(e.tag == "a" for e in stack[at:])
-        del stack[at:]
+        while len(stack) > at:
+            opened[stack.pop().tag] -= 1
 
-    position, end = 0, len(page)
-    while position < end:
-        found = _TAG.search(page, position)
+    tags = _Tags(page)
+    position = 0
+    while True:
+        found = tags.next(position)
         if found is None:
             take(page[position:])
             break
-        if found.start() > position:
-            take(page[position : found.start()])
-        position = found.end()
-        tag = found[2]
+        start, end, slash, tag, attributes = found
+        if start > position:
+            take(page[position:start])
+        position = end
         if tag is None:
             continue
         tag = tag.lower()
-        if found[1]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
+        if slash:
+            if opened[tag]:
+                at = len(stack) - 1
+                while stack[at].tag != tag:
+                    at -= 1
                 close(at)
             continue
         if tag in _SKIPPED and tag != "head":
-            ending = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
+            ending = None if tag in endless else re.compile(rf"</{re.escape(tag)}\b[^>]*+>", re.I).search(page, position)
             if ending:
                 position = ending.end()
-            elif tag in ("script", "style", "template", "svg", "noscript"):
-                position = end
+            else:
+                endless.add(tag)
+                if tag in ("script", "style", "template", "svg", "noscript"):
+                    break
             continue
         if tag in _VOID:
             if tag == "br":
@@ -200,20 +291,23 @@ def blocks_of(page: str) -> list[_Block]:
             continue
         if tag not in _INLINE:
             flush()
-            if tag in _ENDS_PARAGRAPH:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in _INLINE), 0)
-                if at and stack[at].tag == "p":
-                    close(at)
             for kind in _CLOSES.get(tag, ()):
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in _INLINE), 0)
-                if at and stack[at].tag == kind:
-                    close(at)
-        if found[3].endswith("/") and tag in _INLINE:
+                if (block := stack[-1].block).tag == kind:
+                    close(block.at)
+        if attributes.endswith("/") and tag in _INLINE:
             continue
         number += 1
-        stack.append(_open(stack[-1], tag, found[3], number))
-        links += tag == "a"
+        region, apart = _region(stack[-1], tag, attributes, number)
+        if region is not stack[-1].region:
+            regions.append(region)
+        stack.append(_Element(tag, region, apart, stack[-1], number))
+        opened[tag] += 1
     flush()
+    for region in regions:
+        region.settle()
+    for block in blocks:
+        mean = sum(region.own * n for region, n in block.held.items()) / sum(block.held.values())
+        block.cost = _cost(block.text, block.linked, mean, block.tag)
     return blocks
 
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -226,3 +227,46 @@ def test_vector_links_equal_all_pairs_in_double(spark, monkeypatch):
         spark.createDataFrame(rows, "vec_id int, embedding array<float>, label int")), "vec_id")
     assert {i: tuple(r[1:]) for i, r in found.items()} == {i: (len(links[i]), group[i], group[i] == i) for i in links}
     assert sum(map(len, links.values())) > 100
+
+
+LONG = "This paragraph of the article says what happened, to whom, and why it matters to everyone who lives in the town today."
+
+
+def test_names_of_article_parts_do_not_drop_them():
+    for sign in ("id='related-work'", "id=share-of-voters", "class='notice-of-meeting'", "id=comments-on-the-budget",
+                 "id=search-for-a-vaccine", "class=related-work"):
+        for tag in ("section", "div"):
+            page = f"<body><h1>News</h1><p>{LONG}</p><{tag} {sign}><h2>Part</h2><p>{LONG}</p><p>Short one.</p></{tag}></body>"
+            assert main_text.main_text(page) == f"News {LONG} Part {LONG} Short one.", sign
+        assert main_text.main_text(f"<h2 {sign}>Part</h2><p {sign}>{LONG}</p>") == f"Part {LONG}"
+    assert main_text.main_text(f"<h2 id=search>Search</h2><p id=notice>{LONG}</p>") == f"Search {LONG}"
+
+
+def test_a_page_inside_one_form_keeps_its_article():
+    page = (f"<body><form action=/ id=form1><nav><a href=/>Home</a> <a href=/n>News</a></nav><div class=content><h1>News</h1>"
+            f"<p>{LONG}</p><p>Short one.</p></div><footer>All rights reserved.</footer></form></body>")
+    assert main_text.main_text(page) == f"News {LONG} Short one."
+    assert main_text.main_text(f"<form><h1>News</h1><p>{LONG}</p><p>{LONG}</p></form>") == f"News {LONG} {LONG}"
+    assert main_text.main_text(f"<p>{LONG}</p><form>Your name <input> Your address <input><button>Send</button></form>") == LONG
+
+
+def test_comments_notices_and_adverts_still_go():
+    for sign in ("id=comments", "class=comment-list", "class='comments-area wide'", "id=disqus_thread", "class=ad", "id=cookie-notice",
+                 "class='ad-slot-3'", "role=complementary", "class=related-posts", "class=newsletter-signup"):
+        assert main_text.main_text(f"<article><p>{LONG}</p></article><div {sign}><p>Buy this or say that, as you like.</p></div>") == LONG, sign
+    assert main_text.main_text(f"<p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div>") == LONG
+
+
+def test_time_grows_with_the_length_of_a_page():
+    # Deliberately broken pages, made up for this test.
+    for part in ("<a ", "<div>", "<b>x", "<div><p>word</b>", '<a ">', '<a b=">', "<option>a", "<p>word", "<form><p>x", "<!--", "</div"):
+        times = []
+        for size in (50_000, 400_000):
+            start = time.process_time()
+            main_text.main_text(part * (size // len(part)))
+            times.append(time.process_time() - start)
+        assert times[1] < 24 * times[0] + 0.5, part  # 64 times if it grew with the square
+
+
+def test_quoted_values_may_hold_angle_brackets():
+    assert main_text.main_text(f"<p title='a > b' data-x=\"1 > 0\">{LONG} <a title='>>'>More.</a></p>") == f"{LONG} More."
