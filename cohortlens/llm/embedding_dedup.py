@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import connected_components, join_labels
+from cohortlens.llm.components import join_labels
+from cohortlens.operators.components import connected_components
 from cohortlens.session import reliable_checkpoint
 
 #: Vectors in a tile, about; a task holds two tiles.

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrow import map_rows
-from cohortlens.llm.components import connected_components, join_labels
+from cohortlens.llm.components import join_labels
+from cohortlens.operators.components import connected_components
 from cohortlens.session import reliable_checkpoint
 
 BITS = 64
