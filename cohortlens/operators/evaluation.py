@@ -9,10 +9,9 @@ group holding a third of all rows still spreads over many tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from cohortlens.operators.ordering import grouped_running_totals
 
@@ -137,26 +136,18 @@ def approx_roc_auc(
     forest's vote shares) stay exact. Any other cell holds about ``1 / cuts`` of
     a class at most, however close the scores lie, which bounds the error.
     """
-    key = F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in group])
     shares = [i / cuts for i in range(cuts + 1)]
-    quantiles = df.groupBy(key.alias("key")).agg(*[
-        F.percentile_approx(F.when(F.col(label) == c, F.col(score)), shares, 20 * cuts).alias(f"of_{c}") for c in (0, 1)
+    quantiles = df.groupBy(*group).agg(*[
+        F.percentile_approx(F.when(F.col(label) == c, F.col(score).cast("double")), shares, 20 * cuts).alias(f"_of_{c}") for c in (0, 1)
     ])
-    # One row for each group, with a fixed number of cuts.
-    edges = {row["key"]: np.unique(np.array([*(row["of_0"] or []), *(row["of_1"] or [])], float)) for row in quantiles.collect()}
-
-    @pandas_udf("int")
-    def cell(keys: pd.Series, scores: pd.Series) -> pd.Series:
-        out = np.zeros(len(scores), np.int32)
-        for name, rows in scores.groupby(keys).indices.items():
-            found, values = edges[name], scores.to_numpy()[rows]
-            left = np.searchsorted(found, values)
-            out[rows] = left + np.searchsorted(found, values, "right")
-        return pd.Series(out)
-
-    sg = df.where(F.col(score).isNotNull()).withColumn("_bin", cell(key, F.col(score).cast("double"))).groupBy(*group, "_bin").agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    # One row for each group, with a fixed number of cuts. Cuts of other groups only make a group's cells smaller.
+    found = quantiles.select("_of_0", "_of_1").collect()
+    edges = np.unique([0.0, *(x for row in found for side in row for x in side or [] if np.isfinite(x))])
+    splits = np.unique([-np.inf, *edges, *np.nextafter(edges, np.inf), np.inf])
+    placed = Bucketizer(splits=splits.tolist(), inputCol="_score", outputCol="_bin", handleInvalid="keep").transform(
+        df.where(F.col(score).isNotNull()).select(*group, label, F.col(score).cast("double").alias("_score"))
     )
+    sg = score_groups(placed, group, label, "_bin")
     above = Window.partitionBy(*group).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     ranked = sg.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
     contrib = F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") / 2.0)
