@@ -4,12 +4,14 @@ Two Bloom filters over line hashes find suspects cheaply: one holds every line
 seen once, the other every line seen again. They are built per task in sparse
 pieces and merged piece by piece. A line whose bits are not all in the second
 filter occurs in one document only and never leaves its task. Suspects are
-shuffled with their text, which settles false alarms exactly and picks the
-document that keeps the line.
+shuffled under a name of at most 32 bytes that no two lines share, which settles
+false alarms and picks the document that keeps the line. So even filters that are
+full cost little beside the text itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +47,11 @@ def line_keys(text: bytes | None, least: int) -> list[bytes]:
     return [key for line in (text or b"").split(b"\n") if _long_enough(key := line_key(line), least)]
 
 
+def line_name(key: bytes) -> bytes:
+    """A short key itself, or the SHA-256 digest of a longer one."""
+    return key if len(key) < 32 else hashlib.sha256(key).digest()
+
+
 def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Two filter positions for each 64-bit hash."""
     size = np.uint64(bits)
@@ -140,9 +147,9 @@ def drop_repeated_lines(
     out empty. Rows that share an id count as one document. Rows with a null id
     keep all their lines and make no other line drop.
     """
-    joined = _with_lost_lines(docs, least_chars, id_col, text_col, filter_bits)
+    joined, lost = _with_lost_lines(docs, least_chars, id_col, text_col, filter_bits)
     return joined.select(*[
-        stripped(text_col, _LOST)["text"].alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns
+        stripped(text_col, lost)["text"].alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns
     ])
 
 
@@ -150,15 +157,16 @@ def count_repeated_lines(
     docs: DataFrame, least_chars: int = 10, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
     """``id_col``, ``text`` as ``drop_repeated_lines`` leaves it, ``n_lines`` before and ``n_dropped``."""
-    joined = _with_lost_lines(docs.select(id_col, text_col), least_chars, id_col, text_col, filter_bits)
-    return joined.select(id_col, stripped(text_col, _LOST).alias("left")).select(id_col, "left.*")
-
-
-_LOST, _LOST_ID = "_lost_lines", "_lost_lines_id"
+    joined, lost = _with_lost_lines(docs.select(id_col, text_col), least_chars, id_col, text_col, filter_bits)
+    return joined.select(id_col, stripped(text_col, lost).alias("left")).select(id_col, "left.*")
 
 
-def _with_lost_lines(docs: DataFrame, least_chars: int, id_col: str, text_col: str, filter_bits: int) -> DataFrame:
-    """``docs`` and, for each document, the keys of the lines that it loses (null if none)."""
+def _with_lost_lines(docs: DataFrame, least_chars: int, id_col: str, text_col: str, filter_bits: int) -> tuple[DataFrame, str]:
+    """``docs`` with a further column, and its name: the names of the lines that each document loses (null if none)."""
+    lost_col = "_lost_lines"
+    while any(name.lower().startswith(lost_col) for name in docs.columns):
+        lost_col = "_" + lost_col
+    lost_id = f"{lost_col}_id"
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     kind = known.schema["id"].dataType.simpleString()
     repeated = docs.sparkSession.sparkContext.broadcast(repeat_filter(known, least_chars, filter_bits))
@@ -171,14 +179,14 @@ def _with_lost_lines(docs: DataFrame, least_chars: int, id_col: str, text_col: s
                 spots = _positions(_hashes(keys), filter_bits)
                 hit = (table[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
                 for i in np.flatnonzero(hit):
-                    yield doc_id, keys[i]
+                    yield doc_id, line_name(keys[i])
 
     found = map_rows(known, suspects, f"id {kind}, line binary")
     first = found.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     # Written out, so that the join below deals both sides itself and can split a very common line.
     first = reliable_checkpoint(first.select("line", "first"))
-    lost = found.join(first, "line").where("id <> first").groupBy(F.col("id").alias(_LOST_ID)).agg(F.collect_set("line").alias(_LOST))
-    return docs.join(lost, docs[id_col] == lost[_LOST_ID], "left")
+    lost = found.join(first, "line").where("id <> first").groupBy(F.col("id").alias(lost_id)).agg(F.collect_set("line").alias(lost_col))
+    return docs.join(lost, docs[id_col] == lost[lost_id], "left"), lost_col
 
 
 def stripped(text_col: str, lost_col: str) -> Column:
@@ -191,7 +199,7 @@ def stripped(text_col: str, lost_col: str) -> Column:
             lines = kept = (text or b"").split(b"\n")
             if keys is not None:
                 gone = set(keys)
-                kept = [line for line in lines if line_key(line) not in gone]
+                kept = [line for line in lines if line_name(line_key(line)) not in gone]
             rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
