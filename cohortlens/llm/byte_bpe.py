@@ -27,7 +27,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CHARS_AT_ONCE = 1 << 22
 #: Encoded words a worker keeps for later documents.
-_WORDS_KEPT = 800_000
+_WORDS_KEPT = 500_000
+#: Words of texts looked up in one go; a longer text is coded in slices.
+_WORDS_AT_ONCE = 1 << 18
+#: Words that one query merges, and the sum of their squared lengths, which its memory grows with.
+_QUERY_WORDS, _QUERY_WORK = 1 << 16, 1 << 25
 #: The recursive query's work grows with the square of a word's length; longer words are merged with a heap.
 _LONG_WORD = 200
 
@@ -83,7 +87,7 @@ class _Codec:
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
         ]
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         given = pa.table([pa.array(c, pa.int32()) for c in zip(*merges)] or [[]] * 3, ["left_id", "right_id", "merged"])
         self.db.register("given", given)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
@@ -133,15 +137,46 @@ class _Codec:
         for word, a, b, data in zip(which.to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), decoded.to_pylist()):
             self.known[words[word]] = values[a:b].astype(np.int32).tobytes(), data
 
+    def know(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are in ``known``, forgetting earlier ones if there are too many."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > _WORDS_KEPT:
+            self.known.clear()
+            new = words
+        some, work = [], 0
+        for word in new:
+            some.append(word)
+            work += min(len(word), _LONG_WORD) ** 2
+            if len(some) == _QUERY_WORDS or work >= _QUERY_WORK:
+                self.learn(some)
+                some, work = [], 0
+        if some:
+            self.learn(some)
+
     def round_trip(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Each text's ids (as 32-bit numbers) and the bytes that these ids stand for."""
-        split = [self.split(text) for text in texts]
-        if len(self.known) > _WORDS_KEPT:
-            self.known.clear()
-        if new := list({word for words in split for word in words if word not in self.known}):
-            self.learn(new)
-        found = [[self.known[word] for word in words] for words in split]
-        return [(b"".join([x[0] for x in words]), b"".join([x[1] for x in words])) for words in found]
+        done = [(bytearray(), bytearray()) for _ in texts]
+        for slices in _slices([self.split(text) for text in texts]):
+            self.know({word for _, words in slices for word in words})
+            for number, words in slices:
+                found = [self.known[word] for word in words]
+                for side, whole in enumerate(done[number]):
+                    whole += b"".join([pair[side] for pair in found])
+        return [(bytes(ids), bytes(data)) for ids, data in done]
+
+
+def _slices(split: list[list[str]]) -> Iterator[list[tuple[int, list[str]]]]:
+    """The words of all texts in order, with their text's number, about ``_WORDS_AT_ONCE`` in each list."""
+    held, size = [], 0
+    for number, words in enumerate(split):
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            held.append((number, words[at : at + _WORDS_AT_ONCE]))
+            size += len(held[-1][1])
+            if size >= _WORDS_AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
 _codecs: dict[tuple[bytes, str], _Codec] = {}
