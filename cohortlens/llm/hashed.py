@@ -39,19 +39,17 @@ def unit_root(counts: np.ndarray) -> np.ndarray:
 def sampled(rows: DataFrame, value_col: str, id_col: str, rows_per_value: int) -> DataFrame:
     """At most ``rows_per_value`` rows for each value, the same ones for the same ids.
 
-    No value's rows are gathered whole. Spark cuts small ranks in each partition
-    first, up to a threshold; for more rows, ids are dealt into buckets and each
-    bucket's ranks are cut before those of the value.
+    No value's rows are gathered whole: ids are dealt into buckets, and each
+    bucket's ranks are cut before those of the value. The last ranking so gets a
+    bounded number of ids, however many rows and partitions there are.
     """
     def first(among: DataFrame, *group: str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.xxhash64(id_col), id_col)
         ranked = among.withColumn("_rank", F.row_number().over(order))
         return ranked.where(F.col("_rank") <= rows_per_value).drop("_rank")
 
-    if rows_per_value > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(id_col), F.lit(_ID_BUCKETS)))
-        rows = first(dealt, value_col, "_bucket").drop("_bucket")
-    return first(rows, value_col)
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(id_col), F.lit(_ID_BUCKETS)))
+    return first(first(dealt, value_col, "_bucket").drop("_bucket"), value_col)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
