@@ -101,3 +101,74 @@ def test_large_samples_do_not_gather_all_rows_of_a_value(spark):
     assert found.columns == ["id", "label"]
     assert sorted(found.collect()) == sorted(wanted.collect())
     assert 3000 <= rows_dealt_by(found._jdf.queryExecution().executedPlan(), "label") < 110_000
+
+
+def edits(a, b):
+    """Levenshtein distance, row by row."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_automaton_equals_edit_distances_to_every_term():
+    generator = random.Random(3)
+
+    def word(least, most):
+        return "".join(generator.choices("abc", k=generator.randint(least, most)))
+
+    terms = sorted({word(3, 10) for _ in range(12)} | {word(6, 8) + "*" for _ in range(3)})
+    automaton = toxicity.LexiconAutomaton(terms)
+    for _ in range(1500):
+        typed = word(0, 12)
+        near = []
+        for term in terms:
+            stem = term.rstrip("*")
+            starts = range(len(typed) + 1) if term.endswith("*") else [len(typed)]
+            near.append(min((e for n in starts if (e := edits(typed[:n], stem)) <= toxicity.allowed_errors(term)), default=99))
+        assert automaton.errors(typed) == (min(near) if min(near) < 99 else -1), typed
+
+
+def test_decoding_takes_the_codeword_of_least_loss(monkeypatch):
+    generator = np.random.default_rng(4)
+    code = language_id.codewords(6)
+    weights = generator.normal(size=(language_id.WIDTH + 1, code.shape[1]))
+    model = language_id.LanguageModel(list("abcdef"), code, weights, generator.uniform(0.1, 1, code.shape[1]))
+    for text in texts("en", 20, 9) + texts("fr", 20, 9):
+        x = np.append(language_id.features(text), 1)
+        losses = [
+            sum(trust * np.log1p(np.exp(-bit * (x @ weights[:, k]))) for k, (bit, trust) in enumerate(zip(word, model.trust)))
+            for word in code
+        ]
+        found, score, ambiguous = language_id.predict(model, text)
+        shares = sorted(np.exp(-np.array(losses)) / np.exp(-np.array(losses)).sum(), reverse=True)
+        assert found == "abcdef"[int(np.argmin(losses))] and abs(score - shares[0]) < 1e-6
+        assert ambiguous == (shares[0] < 2 * shares[1])
+
+
+def test_ordinal_fit_has_the_least_loss_of_a_plain_search():
+    generator = np.random.default_rng(1)
+    x = generator.normal(size=(300, 1))
+    grade = np.digitize(x[:, 0] + generator.normal(size=300), [-0.7, 0.8])
+    weights, thresholds = quality.fit_ordinal(x, grade, 3, turns=3000)
+
+    def loss(w, cuts):
+        total = 0.0
+        for value, own in zip(x[:, 0], grade):
+            for k, cut in enumerate(cuts):
+                sign = 1 if own > k else -1
+                total += np.log1p(np.exp(-sign * (w * value - cut))) / (grade == own).sum() / 3
+        return total
+
+    least = loss(weights[0], thresholds)
+    around = [(a, b, c) for a in (-0.05, 0, 0.05) for b in (-0.05, 0, 0.05) for c in (-0.05, 0, 0.05) if a or b or c]
+    assert all(loss(weights[0] + a, thresholds + [b, c]) > least for a, b, c in around)
+
+
+def test_small_samples_of_many_partitions_are_cut_in_buckets_first(spark):
+    rows = spark.range(0, 40_000, 1, 200).select("id", F.lit("one").alias("label"))
+    found = sampled(rows, "label", "id", 20)
+    assert found.count() == 20 == len(found.collect())
+    assert rows_dealt_by(found._jdf.queryExecution().executedPlan(), "label") <= 64 * 20

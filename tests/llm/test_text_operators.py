@@ -270,3 +270,23 @@ def test_time_grows_with_the_length_of_a_page():
 
 def test_quoted_values_may_hold_angle_brackets():
     assert main_text.main_text(f"<p title='a > b' data-x=\"1 > 0\">{LONG} <a title='>>'>More.</a></p>") == f"{LONG} More."
+
+
+def test_long_texts_are_coded_in_slices(monkeypatch):
+    for name, size in (("_WORDS_AT_ONCE", 7), ("_WORDS_KEPT", 20), ("_QUERY_WORDS", 3), ("_QUERY_WORK", 60)):
+        monkeypatch.setattr(byte_bpe, name, size)
+    codec = byte_bpe._Codec(byte_bpe.read_ranks(), byte_bpe.SPLIT_PATTERN)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    texts = ["", "one", " ".join(f"word{i} Übermut{i}" for i in range(60)), "", "two three"]
+    for text, (ids, decoded) in zip(texts, codec.round_trip(texts), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode_ordinary(text) and decoded == text.encode()
+
+
+def test_lines_of_rows_that_share_an_id_and_of_clashing_columns(spark):
+    line, other = "a line of more than thirty-two bytes, seen again", "seen by one id only"
+    docs = spark.createDataFrame(
+        [(1, f"{other}\n{line}", "a"), (1, other, "b"), (2, f"{line}\nown words here", "c"), (None, line, "d")],
+        "doc_id int, text string, _lost_lines string")
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == docs.columns
+    assert {r["_lost_lines"]: r["text"] for r in found.collect()} == {"a": f"{other}\n{line}", "b": other, "c": "own words here", "d": line}
