@@ -27,9 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CHARS_AT_ONCE = 1 << 22
 #: Encoded words a worker keeps for later documents.
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 300_000
 #: Words of texts looked up in one go; a longer text is coded in slices.
-_WORDS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 17
 #: Words that one query merges, and the sum of their squared lengths, which its memory grows with.
 _QUERY_WORDS, _QUERY_WORK = 1 << 16, 1 << 25
 #: The recursive query's work grows with the square of a word's length; longer words are merged with a heap.
