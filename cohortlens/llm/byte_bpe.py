@@ -138,11 +138,10 @@ class _Codec:
             self.known[words[word]] = values[a:b].astype(np.int32).tobytes(), data
 
     def know(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are in ``known``, forgetting earlier ones if there are too many."""
+        """Make sure that all ``words`` are in ``known``, forgetting those not among them if there are too many."""
         new = words - self.known.keys()
         if len(self.known) + len(new) > _WORDS_KEPT:
-            self.known.clear()
-            new = words
+            self.known = {word: self.known[word] for word in words - new}
         some, work = [], 0
         for word in new:
             some.append(word)
