@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
-from cohortlens.plans.prepare import pseudonym
+from cohortlens.plans.prepare import pseudonym, with_row_numbers
 from cohortlens.plans.scores import best_by_metric
 
 
@@ -207,3 +207,24 @@ def test_forest_groups_learn_a_threshold_rule(spark):
     got = scored.collect()
     assert all(0.0 <= r.p <= 1.0 and r.prediction == float(r.p > 0.5) for r in got)
     assert sum(r.prediction == r.y for r in got) / len(got) > 0.95
+
+
+def _sheets(spark, rows):
+    tagged = spark.createDataFrame(rows, "file_id bigint, sheet_row int").repartition(5)
+    return tagged.withColumns({
+        "source_order": F.pmod("file_id", F.lit(2)).cast("int"), "delivered_at": F.lit("2024-01-01").cast("timestamp"),
+    })
+
+
+def test_row_numbers_follow_sheets_with_gaps_and_repeated_rows(spark):
+    rows = [(1, r) for r in (1, 2, 2, 2, 63, 64, 65, 65, 4095, 4096, 900_000)] + [(2, r) for r in (7, 7, 500, 5000)] + [(3, 4)]
+    numbered = with_row_numbers(_sheets(spark, rows)).orderBy("_row_number").collect()
+    assert [r["_row_number"] for r in numbered] == list(range(1, len(rows) + 1))
+    assert [(r["file_id"], r["sheet_row"]) for r in numbered] == sorted(rows, key=lambda r: (r[0] % 2, *r))
+
+
+def test_rows_are_numbered_where_they_were_read(spark):
+    read = _sheets(spark, [(f, r) for f in range(4) for r in range(1, 50)]).withColumn("part", F.spark_partition_id())
+    numbered = with_row_numbers(read)
+    assert numbered.count() == 196
+    assert numbered.where(F.col("part") != F.spark_partition_id()).count() == 0
