@@ -13,6 +13,7 @@ from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
 from cohortlens.plans.prepare import pseudonym, with_row_numbers
 from cohortlens.plans.scores import best_by_metric
+from cohortlens.schema import COHORT, FEATURES, LABEL
 
 
 def test_pseudonym_padding(spark):
@@ -228,3 +229,18 @@ def test_rows_are_numbered_where_they_were_read(spark):
     numbered = with_row_numbers(read)
     assert numbered.count() == 196
     assert numbered.where(F.col("part") != F.spark_partition_id()).count() == 0
+
+
+def _model_rows(spark, n):
+    rng = random.Random(3)
+    rows = [(f"STU_{i}", *[rng.randint(0, 9) for _ in FEATURES], rng.randint(0, 1), "abc"[i % 3]) for i in range(n)]
+    return spark.createDataFrame(rows, ["Name", *FEATURES, LABEL, COHORT]).coalesce(1)
+
+
+def test_logistic_fit_deals_out_plain_rows(spark, monkeypatch):
+    given, deal = [], models.sized_by_rows
+    monkeypatch.setattr(models, "LOGISTIC_ROWS_PER_PARTITION", 50)
+    monkeypatch.setattr(models, "sized_by_rows", lambda df, *sizes: given.append(df) or deal(df, *sizes))
+    models.fit_logistic(_model_rows(spark, 200), FEATURES, LABEL)
+    assert [df.columns for df in given] == [[*FEATURES, LABEL]]
+    assert not given[0].storageLevel.useMemory
