@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
+from cohortlens.plans import models as model_plans
 from cohortlens.plans.prepare import pseudonym, with_row_numbers
 from cohortlens.plans.scores import best_by_metric
 from cohortlens.schema import COHORT, FEATURES, LABEL
@@ -244,3 +245,18 @@ def test_logistic_fit_deals_out_plain_rows(spark, monkeypatch):
     models.fit_logistic(_model_rows(spark, 200), FEATURES, LABEL)
     assert [df.columns for df in given] == [[*FEATURES, LABEL]]
     assert not given[0].storageLevel.useMemory
+
+
+def test_unseen_cohorts_share_one_shuffle_of_the_rows(spark, monkeypatch):
+    shuffled, deal = [], models.sized_by_rows
+
+    def spy(df, rows, per_partition):
+        shuffled.append(-(-rows // per_partition) > df.rdd.getNumPartitions())
+        return deal(df, rows, per_partition)
+
+    monkeypatch.setattr(models, "LOGISTIC_ROWS_PER_PARTITION", 50)
+    monkeypatch.setattr(models, "sized_by_rows", spy)
+    monkeypatch.setattr(model_plans, "prepared_table", lambda spark, data_dir: _model_rows(spark, 300))
+    figures = model_plans.unseen_cohort_figures(spark, "unused").collect()
+    assert sorted((r[COHORT], r["fitted_rows"], r["tested_rows"]) for r in figures) == [(c, 200, 100) for c in "abc"]
+    assert sum(shuffled) == 1
