@@ -13,7 +13,7 @@ from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
 from cohortlens.plans import models as model_plans
 from cohortlens.plans.prepare import pseudonym, with_row_numbers
-from cohortlens.plans.scores import best_by_metric
+from cohortlens.plans.scores import best_by_metric, choose_threshold
 from cohortlens.schema import COHORT, FEATURES, LABEL
 
 
@@ -260,3 +260,16 @@ def test_unseen_cohorts_share_one_shuffle_of_the_rows(spark, monkeypatch):
     figures = model_plans.unseen_cohort_figures(spark, "unused").collect()
     assert sorted((r[COHORT], r["fitted_rows"], r["tested_rows"]) for r in figures) == [(c, 200, 100) for c in "abc"]
     assert sum(shuffled) == 1
+
+
+def test_thresholds_are_not_joined_by_model_alone(spark):
+    scores = [("validation", 0.9, 1), ("validation", 0.6, 0), ("validation", 0.4, 1), ("validation", 0.2, 0), ("test", 0.5, 1)]
+    log = spark.createDataFrame([("m", *s) for s in scores], "model string, split string, score double, label int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = choose_threshold(log, ["model"])
+        assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in chosen.collect()] == [("m", 0.4, pytest.approx(0.8), 1.0, 1.0, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
