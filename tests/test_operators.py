@@ -211,6 +211,23 @@ def test_forest_groups_learn_a_threshold_rule(spark):
     assert sum(r.prediction == r.y for r in got) / len(got) > 0.95
 
 
+def test_batches_of_rows_get_the_shares_that_each_tree_gives(spark):
+    # Made-up rows whose label is partly noise, so that leaves are deep and some stay mixed.
+    rng = random.Random(12)
+    rows = [(i, rng.randint(0, 9) / 4, rng.randint(0, 5), int(rng.random() > 0.4)) for i in range(500)]
+    df = spark.createDataFrame(rows, "i int, x double, z int, y int")
+    fit = models.fit_forest(df, ["x", "z"], "y", models.ForestParams(num_trees=7, max_depth=12, features_per_split="1"), groups=2)
+    features = models.assemble(df, ["x", "z"])
+    wanted = {i: 0.0 for i in range(500)}
+    for group in fit.models:
+        for r in group.transform(features).select("i", vector_to_array("probability")[1].alias("p")).collect():
+            wanted[r.i] += r.p * group.getNumTrees / 7
+    scored = fit.transform(df)
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    got = {r.i: r.p for r in scored.select("i", vector_to_array("probability")[1].alias("p")).collect()}
+    assert got == pytest.approx(wanted) and len({round(p, 6) for p in got.values()}) > 20
+
+
 def _sheets(spark, rows):
     tagged = spark.createDataFrame(rows, "file_id bigint, sheet_row int").repartition(5)
     return tagged.withColumns({
