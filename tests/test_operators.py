@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import threading
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlens.operators import drift, evaluation, models, profile, sampling
@@ -279,6 +282,28 @@ def test_unseen_cohorts_share_one_shuffle_of_the_rows(spark, monkeypatch):
     assert sum(shuffled) == 1
 
 
+def test_two_forests_and_one_logistic_fit_run_side_by_side(spark, monkeypatch):
+    running, most, lock = Counter(), Counter(), threading.Lock()
+
+    class Even:
+        def transform(self, df):
+            return df.withColumn("probability", array_to_vector(F.array(F.lit(0.5), F.lit(0.5))))
+
+    def fit(model, train, forest):
+        with lock:
+            running[model] += 1
+            most[model] = max(most[model], running[model])
+        time.sleep(0.5)
+        with lock:
+            running[model] -= 1
+        return Even()
+
+    monkeypatch.setattr(model_plans, "_fit", fit)
+    found = model_plans.cross_validate(_model_rows(spark, 50).withColumn("fold", F.expr("int(substring(Name, 5)) % 5"))).collect()
+    assert {(r["Model"], r["fold"]) for r in found} == {(m, k) for m in most for k in range(5)} and len(found) == 10
+    assert most == {model_plans.FOREST: 2, model_plans.LOGISTIC: 1}
+
+
 def test_thresholds_are_not_joined_by_model_alone(spark):
     scores = [("validation", 0.9, 1), ("validation", 0.6, 0), ("validation", 0.4, 1), ("validation", 0.2, 0), ("test", 0.5, 1)]
     log = spark.createDataFrame([("m", *s) for s in scores], "model string, split string, score double, label int")
