@@ -6,9 +6,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import same_text
+from cohortlens.operators import combinations as combinations_operator
 from cohortlens.plans import dependencies, ingest, repair
 
 
@@ -85,6 +87,29 @@ def test_dependencies_equal_a_plain_search(spark):
     assert dependencies.find_dependencies(table.limit(0)) == []
 
 
+def test_most_groups_are_counted_without_a_shuffle(spark):
+    columns = [F.pmod(F.xxhash64("id", F.lit(k)), F.lit(size)).alias(f"c{k}") for k, size in enumerate((900, 40, 5, 3))]
+    rows = spark.range(20_000).select(*columns).cache()
+    packed = dependencies.pack_rows(rows, 10_000)
+    sets = [frozenset(s) for size in (1, 2, 3, 4) for s in combinations(rows.columns, size)]
+    counts = dependencies.combination_counts(packed, sets)
+    assert counts == {s: rows.select(*s).distinct().count() for s in sets}
+    wide = [s for s in sets if "c0" in s]
+    parts = combinations_operator.partial_answers(
+        packed.rows, packed.words, list(packed.places.values()), [packed.question(s) for s in wide])
+    assert parts.count() < sum(counts[s] for s in wide) / 10
+
+
+def test_keys_of_more_bits_than_an_integer_has():
+    generator = np.random.default_rng(3)
+    numbers = [generator.integers(0, 3, 500) * (1 << 29) for _ in range(4)]
+    places = [combinations_operator.Place(0, 0, 31)] * 4
+    key = combinations_operator.key_of(numbers, places, [0, 1, 2, 3])
+    rows = list(zip(*(n.tolist() for n in numbers)))
+    assert [rows[i] for i in np.argsort(key, kind="stable")] == sorted(rows)
+    assert len(set(key.tolist())) == len(set(rows))
+
+
 def test_sheet_columns_that_determine_others(spark, data_root):
     found = {(r[0], r[1]): r[3] for r in dependencies.column_dependencies(spark, f"{data_root}/sf0.001").collect()}
     assert all(0 <= pct <= 5 for pct in found.values())
