@@ -60,6 +60,19 @@ def test_students_equal_a_plain_comparison_of_all_rows(spark):
     assert students.match_rows(table.limit(0)).isEmpty()
 
 
+def test_only_names_that_share_a_part_are_compared(spark):
+    rng = random.Random(4)
+    near = sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(1, 12))) for _ in range(150)})
+    long = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(200)}
+    # A block of its own for each pair that is one error apart, and one for many names that are not.
+    pairs = [(a, b) for a, b in itertools.combinations(near, 2) if typed_alike(a, b)]
+    rows = [(i, "Chad", "U", name, 2 * i + k) for i, pair in enumerate(pairs) for k, name in enumerate(pair)]
+    rows += [(-1, "Chad", "U", name, -i) for i, name in enumerate(sorted(long), 1)]
+    people = spark.createDataFrame(rows, "day int, country string, institution string, name string, id int")
+    compared = sorted(r["id"] for r in students.names_to_compare(people).collect())
+    assert len(pairs) > 50 and compared == list(range(2 * len(pairs)))
+
+
 def test_every_delivered_row_has_a_student(spark, data_root):
     folder = f"{data_root}/odd"
     found = students.match_students(spark, folder).cache()
