@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from cohortlens.functions.codes import nan_to_null
+from cohortlens.operators.joins import join_lookup
 from cohortlens.schema import SHEET_COLUMNS
 from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import read_table
@@ -76,6 +77,11 @@ def sheet_changes(old: pd.Series, new: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["unchanged_rows", "removed", "added"])
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The sheet rows of ``files``, picked where they are read; all others would be shuffled only to be dropped."""
+    return join_lookup(rows, files, "file_id", "left_semi", max_rows=files.count())
+
+
 def compare_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     """One row for each delivery of a path after its first, compared with the one before.
 
@@ -87,7 +93,7 @@ def compare_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     compared = again.select(F.explode(F.array("old_file_id", "new_file_id")).alias("file_id")).distinct()
     values = [nan_to_null(c).alias(c) if c == "Result" else F.col(c) for c in SHEET_COLUMNS]
     sheets = (
-        rows.join(compared, "file_id", "left_semi").dropDuplicates(["file_id", "sheet_row"])
+        rows_of_files(rows, compared).dropDuplicates(["file_id", "sheet_row"])
         .select("file_id", "sheet_row", F.sha2(F.to_json(F.struct(*values)), 256).alias("mark"))
         .groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("sheet_row", "mark"))).alias("sheet"))
     )
@@ -118,5 +124,6 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform(which, lambda i: F.struct(F.lit(which).alias("change"), F.col(file).alias("file_id"), i.alias("sheet_row")))
         for which, file in (("removed", "old_file_id"), ("added", "new_file_id"))
     ])).alias("c")).select("path", "old_file_id", "new_file_id", "c.*")
-    rows.dropDuplicates(["file_id", "sheet_row"]).join(changed, ["file_id", "sheet_row"]).write.parquet(f"{folder}/changed-rows")
+    touched = rows_of_files(rows, changed.select("file_id").distinct())
+    touched.dropDuplicates(["file_id", "sheet_row"]).join(changed, ["file_id", "sheet_row"]).write.parquet(f"{folder}/changed-rows")
     return found.drop("removed", "added")

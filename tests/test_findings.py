@@ -13,6 +13,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.functions.text import same_text
 from cohortlens.plans import calibration, findings, redelivery, students
@@ -107,6 +108,18 @@ def test_deliveries_are_compared_with_the_one_before(spark):
     ]
 
 
+def test_rows_of_other_workbooks_are_not_shuffled(spark):
+    rows = spark.range(1000).select(F.col("id").alias("file_id"), F.lit(1).alias("sheet_row")).withColumn("part", F.spark_partition_id())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = redelivery.rows_of_files(rows, spark.createDataFrame([(3,), (999,)], "file_id long"))
+        found = picked.select("file_id", "part", F.spark_partition_id().alias("now")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r["file_id"] for r in found} == {3, 999}
+    assert all(r["part"] == r["now"] for r in found)
+
+
 def test_listed_changes_turn_the_old_sheet_into_the_new_one(spark, data_root):
     folder = f"{data_root}/odd"
     compared = redelivery.redelivery_changes(spark, folder).collect()
