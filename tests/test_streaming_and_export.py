@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortlens.plans import export, prepare, profile, scores
 from cohortlens.schema import PREPARED_COLUMNS
+from cohortlens.sources import csv_io
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import deliveries, rates
 from tests.conftest import as_rows, same_rows
@@ -71,6 +73,21 @@ def test_upsert_by_path_keeps_latest_delivery(spark, data_root):
     assert per_path.where("n > 1").count() == 0
 
 
+def test_cohort_folders_are_written_side_by_side(spark, monkeypatch):
+    at_once, write = [], DataFrameWriter.csv
+
+    def spy(writer, path):
+        at_once.append(int(spark.conf.get(csv_io.CONCURRENT_WRITERS)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", spy)
+    before = spark.conf.get(csv_io.CONCURRENT_WRITERS)
+    rows = spark.range(100).select("id", F.concat(F.lit("c"), F.col("id") % 5).alias("Dataset_Type"))
+    path = csv_io.write_cohort_folders(rows.coalesce(1), tempfile.mkdtemp(prefix="cohortlens-export-"))
+    assert at_once[0] >= 5 and spark.conf.get(csv_io.CONCURRENT_WRITERS) == before
+    assert spark.read.option("header", True).csv(path).where("cohort = Dataset_Type").count() == 100
+
+
 def test_cleaned_csv_round_trip(spark, data_root):
     data = f"{data_root}/odd"
     back = export.read_cleaned_csv(spark, data)
