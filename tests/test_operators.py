@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import threading
 import time
 from collections import Counter
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
 from cohortlens.plans import models as model_plans
-from cohortlens.plans.prepare import pseudonym, with_row_numbers
+from cohortlens.plans.prepare import prepared_rows, pseudonym, with_row_numbers
 from cohortlens.plans.scores import best_by_metric, choose_threshold
 from cohortlens.schema import COHORT, FEATURES, LABEL
 
@@ -252,6 +253,17 @@ def test_rows_are_numbered_where_they_were_read(spark):
     assert numbered.where(F.col("part") != F.spark_partition_id()).count() == 0
 
 
+def test_preparing_rows_stays_small_enough_to_be_compiled(spark, data_root, capsys):
+    prepared = prepared_rows(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        prepared.select("*").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # Java interprets longer methods, row by row.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def _model_rows(spark, n):
     rng = random.Random(3)
     rows = [(f"STU_{i}", *[rng.randint(0, 9) for _ in FEATURES], rng.randint(0, 1), "abc"[i % 3]) for i in range(n)]
