@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions.codes import round_half_even
 from cohortlens.operators.joins import join_lookup
@@ -56,9 +57,14 @@ def duplicate_rows(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
 
     A row seen k times adds k-1. Grouping on all compared columns keeps
     null-equal semantics (``count(DISTINCT ...)`` would skip null rows), and
-    partial aggregation collapses copies before the shuffle.
+    partial aggregation collapses copies before the shuffle. Numbers are written
+    into one text first: as columns of their own they take several times its room.
     """
-    keys = [group] + [c for c in columns if c != group]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numbers = [c for c in columns if c != group and isinstance(types[c], T.NumericType)]
+    # Adding zero makes -0.0 equal 0.0.
+    texts = [F.coalesce((F.col(c) + F.lit(0)).cast("string"), F.lit("")) for c in numbers]
+    keys = [group, *[c for c in columns if c != group and c not in numbers], F.concat_ws(",", *texts).alias("_numbers")]
     per_value = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
     return per_value.groupBy(group).agg(F.sum(F.col("_k") - 1).cast("long").alias("duplicate_rows"))
 

@@ -264,6 +264,15 @@ def test_preparing_rows_stays_small_enough_to_be_compiled(spark, data_root, caps
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_duplicates_are_grouped_by_a_few_short_columns(spark):
+    rows = [("a", "x", 1, 0.0), ("a", "x", 1, -0.0), ("a", "x", None, 1.0), ("a", "x", None, 1.0), ("a", "x", 1, None), ("a", None, 11, 0.0),
+            ("a", "", 1, 10.0), ("b", "x", 1, 0.0), ("b", "x", 1, float("nan")), ("b", "x", 1, float("nan"))]
+    counted = profile.duplicate_rows(spark.createDataFrame(rows, "g string, t string, n int, d double"), "g", ["g", "t", "n", "d"])
+    assert {r["g"]: r["duplicate_rows"] for r in counted.collect()} == {"a": 2, "b": 1}
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert max(len(keys.split(", ")) for keys in re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)) == 3
+
+
 def _model_rows(spark, n):
     rng = random.Random(3)
     rows = [(f"STU_{i}", *[rng.randint(0, 9) for _ in FEATURES], rng.randint(0, 1), "abc"[i % 3]) for i in range(n)]
