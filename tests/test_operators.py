@@ -288,6 +288,19 @@ def test_logistic_fit_deals_out_plain_rows(spark, monkeypatch):
     assert not given[0].storageLevel.useMemory
 
 
+def test_logistic_fit_shuffles_its_rows_once(spark, monkeypatch):
+    kept, fit = [], models.LogisticRegression.fit
+
+    def spy(lr, data):
+        kept.append("InMemoryRelation" in data._jdf.queryExecution().withCachedData().toString())
+        return fit(lr, data)
+
+    monkeypatch.setattr(models, "LOGISTIC_ROWS_PER_PARTITION", 50)
+    monkeypatch.setattr(models.LogisticRegression, "fit", spy)
+    models.fit_logistic(_model_rows(spark, 200), FEATURES, LABEL)
+    assert kept == [True]
+
+
 def test_unseen_cohorts_share_one_shuffle_of_the_rows(spark, monkeypatch):
     shuffled, deal = [], models.sized_by_rows
 
