gpa_by_academic_level: count sheet rows where they are read

Symptom: preparing the cleaned table for gpa_by_academic_level shuffled more for each row as the table grew.
Evidence: every sheet row was shuffled twice to count its copies; the counts were then regrouped into words of 64 sheet rows from all partitions, so with 9.9 times the rows a first pass sent 10.4 times the data (8.8 and 92.1 MB, growth power 1.03).
Fix: rows are reduced to words of 64 sheet rows in the task that reads them; only words that hold three or more copies of a sheet row are counted row by row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1438 -> 913 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.05 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 470 -> 227 MB; at 6 GB of input CPU 6379 -> 3483 s, shuffle 8.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.25 GB, longest task 59 -> 43 s, peak JVM execution memory of a task 973 -> 622 MB; with hot keys, at 1 GB of input CPU 1611 -> 1063 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.03 GB, longest task 66 -> 43 s, peak JVM execution memory of a task 470 -> 227 MB.

@@ -65,12 +65,30 @@ def sheet_maps(tagged: DataFrame) -> tuple[DataFrame, int]:
     workbook's rows in earlier words and ``_digit0``, ``_digit1``, ... hold the digits
     of the counts, a bit for each sheet row. That is small enough to be sent to the rows.
     """
-    counts = tagged.groupBy("file_id", "sheet_row").agg(F.count(F.lit(1)).alias("_n"))
-    digits = (counts.agg(F.max("_n")).first()[0] or 1).bit_length()
-    words = counts.groupBy("file_id", F.expr("shiftright(sheet_row, 6)").alias("_word")).agg(
-        F.sum("_n").alias("_n"),
-        *[F.expr(f"bit_or(shiftleft(shiftright(_n, {k}) & 1L, sheet_row & 63))").alias(f"_digit{k}") for k in range(digits)],
+    rows = tagged.select("file_id", "sheet_row", F.expr("shiftright(sheet_row, 6)").alias("_word"))
+    bit = "shiftleft(1L, sheet_row & 63)"
+    # Rows are reduced to words where they are read. That tells one copy of a sheet row from two, but not from three.
+    words = reliable_checkpoint(
+        rows.groupBy("file_id", "_word")
+        .agg(F.count(F.lit(1)).alias("_n"), F.expr(f"bit_xor({bit})").alias("_digit0"), F.expr(f"bit_or({bit})").alias("_any"))
+        .withColumn("_digit1", F.expr("_any & ~_digit0"))
+        .withColumn("_unclear", F.expr("coalesce(_n > bit_count(_digit0) + 2 * bit_count(_digit1), false)"))
+        .drop("_any")
     )
+    twice, unclear = words.agg(F.count_if(F.col("_digit1") != 0), F.count_if("_unclear")).first()
+    digits = 2 if twice else 1
+    if unclear:
+        keys = words.where("_unclear").select("file_id", "_word")
+        counts = join_lookup(rows, keys, ["file_id", "_word"], "left_semi", max_rows=unclear).groupBy(*rows.columns).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+        digits = counts.agg(F.max("_n")).first()[0].bit_length()
+        counted = counts.groupBy("file_id", "_word").agg(
+            F.sum("_n").alias("_n"),
+            *[F.expr(f"bit_or(shiftleft(shiftright(_n, {k}) & 1L, sheet_row & 63))").alias(f"_digit{k}") for k in range(digits)],
+        )
+        higher = {f"_digit{k}": F.lit(0).cast("long") for k in range(2, digits)}
+        words = words.where("not _unclear").drop("_unclear").withColumns(higher).unionByName(counted)
     # A sheet has at most 1,048,576 rows, so a workbook has at most 16,384 words.
     earlier = Window.partitionBy("file_id").orderBy("_word").rowsBetween(Window.unboundedPreceding, -1)
     kept = ["_before", *[f"_digit{k}" for k in range(digits)]]

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators import drift, evaluation, models, profile, sampling
 from cohortlens.operators.ordering import grouped_running_totals, running_totals
 from cohortlens.plans import models as model_plans
+from cohortlens.plans import prepare
 from cohortlens.plans.prepare import prepared_rows, pseudonym, with_row_numbers
 from cohortlens.plans.scores import best_by_metric, choose_threshold
 from cohortlens.schema import COHORT, FEATURES, LABEL
+from cohortlens.session import reliable_checkpoint
 
 
 def test_pseudonym_padding(spark):
@@ -246,6 +248,24 @@ def test_row_numbers_follow_sheets_with_gaps_and_repeated_rows(spark):
     assert [(r["file_id"], r["sheet_row"]) for r in numbered] == sorted(rows, key=lambda r: (r[0] % 2, *r))
 
 
+def test_row_numbers_with_any_number_of_copies_and_unknown_sheet_rows(spark):
+    copies = {1: 1, 2: 2, 3: 3, 60: 4, 64: 2, 65: 1, 130: 9, 200: 1}
+    rows = [(f, r) for f in (1, 2) for r, n in copies.items() for _ in range(n)] + [(3, r) for r in (1, 1, 2)]
+    # Rows without a sheet row come before the others of their workbook and get no number.
+    numbered = with_row_numbers(_sheets(spark, rows + [(1, None), (1, None)])).orderBy("_row_number").collect()
+    assert [(r["file_id"], r["sheet_row"]) for r in numbered] == sorted(rows, key=lambda r: (r[0] % 2, *r))
+    assert [r["_row_number"] for r in numbered] == [*range(1, 24), *range(26, 26 + len(rows) - 23)]
+
+
+def test_sheet_rows_are_shuffled_as_words_of_64(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(prepare, "reliable_checkpoint", lambda df: kept.append(df) or reliable_checkpoint(df))
+    maps, digits = prepare.sheet_maps(_sheets(spark, [(f, r) for f in range(3) for r in [*range(1, 200), 7]]))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in [*kept, maps]]
+    grouped = [keys for plan in plans for keys in re.findall(r"Aggregate \[(.*?)\]", plan)]
+    assert digits == 2 and grouped and not any("sheet_row" in re.sub(r"shiftright\(.*?\)", "", keys) for keys in grouped)
+
+
 def test_rows_are_numbered_where_they_were_read(spark):
     read = _sheets(spark, [(f, r) for f in range(4) for r in range(1, 50)]).withColumn("part", F.spark_partition_id())
     numbered = with_row_numbers(read)
