export_merged_table: split each intake date once

Symptom: parsing intake dates took a large part of the CPU seconds of export_merged_table and of every other job that prepares the cleaned table.
Evidence: the parts of a date stood in branches of a CASE, where Spark does not share common work, so a text was trimmed and split again for day, month, year and time; the stage that only finds each workbook's first date took 19 CPU seconds over 4,595,117 rows.
Fix: the shape of the text now only chooses which parts are day and year, and the parts stand outside the branches, so Spark splits each text once. Accepted dates are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1750 -> 1112 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.68 GB, longest task 59 -> 39 s, peak JVM execution memory of a task 470 -> 227 MB; at 6 GB of input CPU 8121 -> 4339 s, shuffle 8.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 10.07 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 973 -> 622 MB; with hot keys, at 1 GB of input CPU 1680 -> 1020 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.66 GB, longest task 62 -> 41 s, peak JVM execution memory of a task 470 -> 227 MB.

@@ -22,16 +22,18 @@ ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 def parse_day_first(col: str | Column) -> Column:
     """Parse typed day-first dates into ``timestamp_ntz``; unparseable text gives null."""
     text = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+    # Spark splits a text once for all its parts only if none of them stands in a branch.
     parts = F.split(text, "[-/ :]")
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, F.lit(i)).cast("int"), F.lit(0))
+    def part(i: Column) -> Column:
+        return F.get(parts, i).try_cast("int")
 
-    return (
-        F.when(text.rlike(DAY_FIRST), F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5)))
-        .when(text.rlike(ISO_DATE), F.try_make_timestamp_ntz(part(0), part(1), part(2), F.lit(0), F.lit(0), F.lit(0)))
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    def place(day_first: int, iso: int) -> Column:
+        return F.when(text.rlike(DAY_FIRST), F.lit(day_first)).when(text.rlike(ISO_DATE), F.lit(iso))
+
+    time = [F.coalesce(part(F.lit(i)), F.lit(0)) for i in (3, 4, 5)]
+    # Text of no accepted shape has no year.
+    return F.try_make_timestamp_ntz(part(place(2, 0)), part(F.lit(1)), part(place(0, 2)), *time)
 
 
 def intake_month(ts: str | Column) -> Column:

@@ -20,6 +20,17 @@ def test_day_first_dates(spark):
     assert got == want
 
 
+def test_dates_of_no_accepted_shape_are_null_even_if_parts_are_numbers(spark):
+    texts = ["2024/04/03", "3-4-2024", "3/4/2024 x", "3/4/2024 25:00", "1 2 2024", "99999999999/1/2024", "2024-4-3", "2024-04-03 10:00", "2024-02-30", "//"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(dates.parse_day_first("s")).collect()] == [None] * len(texts)
+
+
+def test_a_date_text_is_split_once(spark, capsys):
+    spark.range(1).select(dates.parse_day_first(F.col("id").cast("string")).alias("ts")).explain("codegen")
+    assert capsys.readouterr().out.count(".split(") == 1
+
+
 def test_whole_days_are_elapsed_periods(spark):
     df = spark.createDataFrame([("1/1/2020 23:00", "2/1/2020 01:00"), ("1/1/2020", "3/1/2020 00:00")], "a string, b string")
     first = dates.parse_day_first("a")
