@@ -84,7 +84,9 @@ def read_cleaned_csv(
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        cleaned = F.when(c.isNull() | c.isin(*missing), F.lit(None)).otherwise(c)
+        # Text without a digit is no whole number: the cast alone makes it null.
+        tokens = [m for m in missing if any(map(str.isdigit, m))] if isinstance(f.dataType, T.IntegralType) else missing
+        cleaned = F.when(c.isNull() | c.isin(*tokens), F.lit(None)).otherwise(c) if tokens else c
         cols.append(cleaned.try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType() else cleaned.alias(f.name))
     return df.select(*cols)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.plans import export, prepare, profile, scores
 from cohortlens.schema import PREPARED_COLUMNS
@@ -93,3 +95,17 @@ def test_cleaned_csv_round_trip(spark, data_root):
     back = export.read_cleaned_csv(spark, data)
     cleaned = prepare.prepared_table(spark, data).select(*PREPARED_COLUMNS)
     assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
+
+
+def test_missing_tokens_are_null_and_whole_numbers_are_compared_with_few(spark, tmp_path):
+    # Made-up file with every missing token, odd numbers and an empty field.
+    lines = ["n,d,s", "NA,NaN,None", "null,N/A,null", "-1,-1,-1", ",,", " 7 ,7,x", "1.5,1e3,NaNs", "x,x,NA "]
+    (tmp_path / "part.csv").write_text("\n".join(lines) + "\n")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.DoubleType()), T.StructField("s", T.StringType())])
+    read = csv_io.read_cleaned_csv(spark, [str(tmp_path)], schema)
+    rest = [(7, 7.0, "x"), (None, 1000.0, "NaNs"), (None, None, "NA ")]
+    assert [tuple(r) for r in read.collect()] == [(None,) * 3, (None,) * 3, (-1, -1.0, "-1"), (None,) * 3, *rest]
+    marked = csv_io.read_cleaned_csv(spark, [str(tmp_path)], schema, ["", "NA", "N/A", "None", "NaN", "null", "-1"])
+    assert [tuple(r) for r in marked.collect()] == [(None,) * 3] * 4 + rest
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"\bs#\d+ IN ", plan) and not re.search(r"\bn#\d+ IN ", plan)
